@@ -69,7 +69,7 @@ def _fs_path(spark: SparkSession, location: str):
 def qualify_path(spark: SparkSession, location: str) -> str:
     """The fully qualified URI of a location (scheme and authority added)."""
     fs, path = _fs_path(spark, location)
-    return str(fs.makeQualified(path).toUri().toString()).rstrip("/")
+    return str(fs.makeQualified(path).toString()).rstrip("/")
 
 
 def location_has_files(spark: SparkSession, location: str) -> bool:
