@@ -77,11 +77,13 @@ def file_headers(raw_lines: DataFrame) -> DataFrame:
     first = cleaned.where(F.col("h") != "").groupBy("file_id").agg(
         F.min(F.struct("line_no", "h")).alias("first")
     )
-    h = first.select(
-        "file_id",
-        F.col("first.line_no").alias("header_line_no"),
-        F.col("first.h").alias("header"),
+    return headers_from_first_lines(
+        first.select("file_id", F.col("first.line_no").alias("header_line_no"), F.col("first.h").alias("header"))
     )
+
+
+def headers_from_first_lines(h: DataFrame) -> DataFrame:
+    """Delimiter, names, layout, unit and field count of headers given as (file_id, header_line_no, header)."""
     delim = F.when(F.col("header").contains(";"), F.lit(";")).otherwise(F.lit(","))
     h = h.withColumn("delimiter", delim)
     cols = F.transform(F.split(F.col("header"), F.col("delimiter")), _unquote)
