@@ -25,7 +25,7 @@ def append_once(rows: DataFrame) -> DataFrame:
 
 
 def load_files_incrementally(
-    spark: SparkSession, rows: DataFrame, files: DataFrame, work: str, chunk_size: int = 256, stop_after=None
+    spark: SparkSession, rows: DataFrame, files: DataFrame, work: str, chunk_size: int | None = None, stop_after=None
 ) -> int:
     return increments.run_in_file_order(spark, rows, files, work, append_once, chunk_size, stop_after)
 
@@ -35,7 +35,7 @@ def loaded_table(spark: SparkSession, work: str) -> DataFrame:
     return increments.stored(spark, work).dropDuplicates(["file_id", "line_no"]).select(*READING_COLUMNS)
 
 
-def incremental_file_load(spark: SparkSession, folder: str, chunk_size: int = 256) -> DataFrame:
+def incremental_file_load(spark: SparkSession, folder: str, chunk_size: int | None = None) -> DataFrame:
     """Append readings file by file in arrival order; the first run stops after one chunk, the next resumes."""
     work = fresh_dir(spark, "incremental-load")
     rows, files = readings(spark, folder), feed_files(spark, folder)
@@ -67,7 +67,7 @@ def merged_table(spark: SparkSession, work: str) -> DataFrame:
     )
 
 
-def upsert_readings_by_file(spark: SparkSession, folder: str, chunk_size: int = 256) -> DataFrame:
+def upsert_readings_by_file(spark: SparkSession, folder: str, chunk_size: int | None = None) -> DataFrame:
     """Merge readings file by file in arrival order into the city-day table; stop once, then resume."""
     work = fresh_dir(spark, "upsert-by-file")
     rows, files = readings(spark, folder), feed_files(spark, folder)

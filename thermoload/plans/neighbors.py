@@ -105,7 +105,11 @@ def kmeans_city_climate(spark: SparkSession, folder: str, k: int = 6, seed: int
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    p = climate_profiles(spark, folder)
+    from thermoload.session import shared_root
+
+    shared_root(spark)
+    # k-means passes over its input once per iteration; the profiles are saved once first.
+    p = climate_profiles(spark, folder).checkpoint()
     feats = VectorAssembler(inputCols=MONTHS, outputCol="features").transform(p)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
     centres = model.clusterCenters()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from thermoload.functions.dates import reading_date
 from thermoload.functions.keys import name_key
 from thermoload.operators.daily import DAILY_VALUES_SQL, daily_values, is_missing
+from thermoload.operators.joins import broadcast_if_small
 from thermoload.session import fresh_dir
 from thermoload.sources.feeds import cities, readings
 
@@ -216,15 +217,16 @@ def enrich_readings_with_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Every readings row with the id, coordinates and elevation of its registered city (null if none).
 
     The matching runs on distinct spellings (small), and each readings row
-    then meets its spelling's match by an equi-join on the raw spelling;
-    adaptive execution broadcasts that match table when it is small.
+    then meets its spelling's match by an equi-join on the raw spelling.  The
+    match table is broadcast when its measured size allows, so the readings
+    are joined where they are read instead of being shuffled.
     """
     r = readings(spark, folder)
     sp = r.select("country", "city").distinct()
     sp = sp.withColumn("ck", name_key("country")).withColumn("nk", name_key("city"))
     reg = cities(spark, folder).select("city_id", "latitude", "longitude", "elevation_m")
     m = sp.join(city_dictionary(cities(spark, folder)), ["ck", "nk"]).join(reg, "city_id")
-    m = m.select("country", "city", "city_id", "latitude", "longitude", "elevation_m")
+    m = broadcast_if_small(m.select("country", "city", "city_id", "latitude", "longitude", "elevation_m"))
     j = r.select("file_id", "line_no", "country", "city").join(m, ["country", "city"], "left")
     return j.select("file_id", "line_no", "city_id", "latitude", "longitude", "elevation_m")
 
