@@ -52,7 +52,7 @@ def split_fields(text, delim):
     return [x.strip() for x in out]
 
 
-def reference_parse(folder):
+def brute_force_parse(folder):
     _, rows = duck_rows(folder, "SELECT file_id, line_no, line FROM raw_lines")
     files = {}
     for fid, no, line in rows:
@@ -114,23 +114,23 @@ def reference_parse(folder):
 
 
 @pytest.fixture(scope="module")
-def reference(odd):
-    return reference_parse(odd)
+def expected(odd):
+    return brute_force_parse(odd)
 
 
-def test_detect_feed_layout(spark, odd, reference):
+def test_detect_feed_layout(spark, odd, expected):
     got = [tuple(r) for r in f.detect_feed_layout(spark, odd).collect()]
-    assert_rows_equal(got, reference[0])
+    assert_rows_equal(got, expected[0])
 
 
-def test_quarantine_ragged_lines(spark, odd, reference):
+def test_quarantine_ragged_lines(spark, odd, expected):
     got = [tuple(r) for r in f.quarantine_ragged_lines(spark, odd).collect()]
-    assert_rows_equal(got, reference[1])
+    assert_rows_equal(got, expected[1])
 
 
-def test_parse_raw_feed_lines(spark, odd, reference):
+def test_parse_raw_feed_lines(spark, odd, expected):
     got = [tuple(r) for r in f.parse_raw_feed_lines(spark, odd).collect()]
-    assert_rows_equal(got, reference[2])
+    assert_rows_equal(got, expected[2])
 
 
 @pytest.mark.parametrize("tables", ["odd", "small"])
@@ -145,12 +145,12 @@ def test_source_quality_scorecard(spark, request, tables):
     assert_same(f.source_quality_scorecard(spark, folder), folder, f.SOURCE_QUALITY_SCORECARD_SQL)
 
 
-def test_feed_file_reconciliation(spark, odd, reference):
+def test_feed_file_reconciliation(spark, odd, expected):
     got = {r["file_id"]: tuple(r) for r in f.feed_file_reconciliation(spark, odd).collect()}
     _, files = duck_rows(odd, "SELECT file_id, source, declared_rows FROM feed_files")
     _, std = duck_rows(odd, "SELECT file_id, count(DISTINCT line_no) FROM readings GROUP BY 1")
     actual = dict(std)
-    actual.update(reference[3])
+    actual.update(expected[3])
     assert len(got) == len(files)
     for fid, source, declared in files:
         n = actual.get(fid, 0)

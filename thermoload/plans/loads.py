@@ -271,3 +271,42 @@ FROM readings WHERE avg_temperature IS NOT NULL AND avg_temperature <> -99
 EXPORT_BY_COUNTRY_YEAR_SQL = DAILY_VALUES_SQL + """
 SELECT country, city, year, reading_date, avg_temperature FROM valid
 """
+
+
+# -- single loader operations as jobs over the feed -------------------------
+
+def source_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Bind countries, then readings, to ``_src_``: the view answers with the second binding."""
+    register_source(feed_table(spark, folder, "countries"))
+    register_source(readings(spark, folder))
+    return run_select(spark, FULL_COPY)
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Store readings as wx.feed_scan and read three of its columns back by name.
+
+    Only those columns are read from the Parquet files (column pruning).
+    """
+    location = _fresh_table(spark, "feed_scan")
+    catalog.replace_table(spark, readings(spark, folder), DATABASE, "feed_scan", location)
+    return catalog.read_table(spark, DATABASE, "feed_scan").select("file_id", "line_no", "avg_temperature")
+
+
+def ensure_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Create database wx twice (the second call is a no-op) and return its listing row."""
+    catalog.ensure_database(spark, DATABASE)
+    catalog.ensure_database(spark, DATABASE)
+    return catalog.list_databases(spark).where(F.col("namespace") == DATABASE)
+
+
+def list_databases(spark: SparkSession, folder: str) -> DataFrame:
+    """Store readings in wx and list the session's databases, restricted to wx and default."""
+    location = _fresh_table(spark, "feed_list")
+    catalog.replace_table(spark, readings(spark, folder), DATABASE, "feed_list", location)
+    return catalog.list_databases(spark).where(F.col("namespace").isin(DATABASE, "default"))
+
+
+SOURCE_VIEW_SQL = "SELECT * FROM readings"
+TABLE_SCAN_SQL = "SELECT file_id, line_no, avg_temperature FROM readings"
+ENSURE_DATABASE_SQL = "SELECT 'wx' AS namespace"
+LIST_DATABASES_SQL = "SELECT * FROM (VALUES ('default'), ('wx')) AS t(namespace)"
