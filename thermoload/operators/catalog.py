@@ -30,15 +30,22 @@ NAME_PATTERN = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 class LoadError(ValueError):
-    """A load was refused before it changed the catalog or any file."""
+    """A load was refused before it changed the catalog or any file.
+
+    ``code`` names the rule that refused it, e.g. ``location_not_owned``.
+    """
+
+    def __init__(self, message: str, code: str = "refused"):
+        super().__init__(message)
+        self.code = code
 
 
 def check_name(name: str, what: str = "name") -> str:
     """Return ``name`` if it is a plain SQL identifier, else raise LoadError."""
     if name is None or not name.strip():
-        raise LoadError(f"empty {what}")
+        raise LoadError(f"empty {what}", "empty_name")
     if not NAME_PATTERN.match(name):
-        raise LoadError(f"bad {what}: {name!r}")
+        raise LoadError(f"bad {what}: {name!r}", "bad_name")
     return name
 
 
@@ -51,7 +58,7 @@ def table_location(root: str, folder: str, table: str) -> str:
     check_name(table, "table")
     segments = [s for s in folder.split("/") if s]
     if any(s == ".." for s in segments):
-        raise LoadError(f"folder climbs out of its root: {folder!r}")
+        raise LoadError(f"folder climbs out of its root: {folder!r}", "parent_path")
     base = root.rstrip("/")
     middle = "/".join(segments)
     return f"{base}/{middle}/{table}" if middle else f"{base}/{table}"
@@ -153,19 +160,19 @@ def check_columns(df: DataFrame) -> None:
     """Refuse a result with no columns or with a repeated column name."""
     names = df.columns
     if not names:
-        raise LoadError("the dataset has no columns")
+        raise LoadError("the dataset has no columns", "no_columns")
     case_sensitive = str(df.sparkSession.conf.get("spark.sql.caseSensitive", "false")).lower() == "true"
     counted = Counter(names if case_sensitive else [n.lower() for n in names])
     dups = sorted(n for n, c in counted.items() if c > 1)
     if dups:
-        raise LoadError(f"repeated output columns: {dups}")
+        raise LoadError(f"repeated output columns: {dups}", "repeated_columns")
 
 
 def check_not_reading_location(spark: SparkSession, df: DataFrame, location: str, extra_inputs=()) -> None:
     """Refuse a query whose input files lie under the location it would overwrite."""
     for f in list(df.inputFiles()) + list(extra_inputs):
         if is_under(spark, f, location):
-            raise LoadError(f"the query reads {f}, which lies under the target {location}")
+            raise LoadError(f"the query reads {f}, which lies under the target {location}", "source_in_target")
 
 
 def create_table(spark: SparkSession, df: DataFrame, database: str, table: str, location: str) -> bool:
@@ -179,7 +186,7 @@ def create_table(spark: SparkSession, df: DataFrame, database: str, table: str,
         return False
     check_columns(df)
     if location_has_files(spark, location):
-        raise LoadError(f"location {location} already holds files")
+        raise LoadError(f"location {location} already holds files", "location_not_empty")
     check_not_reading_location(spark, df, location)
     df.write.format("parquet").mode("errorifexists").option("path", location).saveAsTable(name)
     return True
@@ -205,10 +212,10 @@ def replace_table(
     if spark.catalog.tableExists(name):
         kind, current = table_metadata(spark, database, table)
         if kind.upper() == "MANAGED":
-            raise LoadError(f"{name} is a managed table; it is not replaced")
+            raise LoadError(f"{name} is a managed table; it is not replaced", "managed_table")
         owned = current is not None and qualify_path(spark, current) == qualify_path(spark, location)
     if not owned and not overwrite_location and location_has_files(spark, location):
-        raise LoadError(f"location {location} holds files that {name} does not own")
+        raise LoadError(f"location {location} holds files that {name} does not own", "location_not_owned")
     check_not_reading_location(spark, df, location, extra_inputs)
     drop_table(spark, database, table)
     df.write.format("parquet").mode("overwrite").option("path", location).saveAsTable(name)
