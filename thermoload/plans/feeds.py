@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from thermoload.functions.dates import reading_date
 from thermoload.functions.keys import name_key
+from thermoload.operators.joins import broadcast_if_small
 from thermoload.session import fresh_dir
 from thermoload.sources import raw
 from thermoload.sources.feeds import feed_files, raw_lines, readings
@@ -68,7 +69,7 @@ def unified_rows(std: DataFrame, partner: DataFrame, files: DataFrame) -> DataFr
         "file_id",
         "line_no",
     )
-    arrivals = files.select("file_id", F.col("received_at").alias("arrived_at"))
+    arrivals = broadcast_if_small(files.select("file_id", F.col("received_at").alias("arrived_at")))
     p = partner.join(arrivals, "file_id").select(
         name_key("country").alias("country"),
         name_key("city").alias("city"),

@@ -20,6 +20,7 @@ from thermoload.functions.keys import name_key
 from thermoload.operators import knn
 from thermoload.operators.components import connected_components
 from thermoload.operators.daily import DAILY_VALUES_SQL, valid_days
+from thermoload.operators.joins import broadcast_if_small
 from thermoload.sources.feeds import cities, readings
 
 MONTHS = [f"m{m:02d}" for m in range(1, 13)]
@@ -205,7 +206,7 @@ def pair_statistics(spark: SparkSession, folder: str, block: int = 256) -> DataF
     correlation unchanged and keeps the sums well conditioned.
     """
     r = readings(spark, folder)
-    v = valid_days(r).join(city_states(r), ["country", "city"])
+    v = valid_days(r).join(broadcast_if_small(city_states(r)), ["country", "city"])
     mean = F.avg("avg_temperature").over(Window.partitionBy("country", "city"))
     v = v.select(
         "country", "state", "city", "year",
@@ -232,7 +233,7 @@ def pair_statistics(spark: SparkSession, folder: str, block: int = 256) -> DataF
     roles = members.select("country", "city", F.explode(fan).alias("r")).select(
         "country", "city", "r.ba", "r.bb", "r.role"
     )
-    fanned = v.join(roles, ["country", "city"])
+    fanned = v.join(broadcast_if_small(roles), ["country", "city"])
     sums = fanned.groupBy("country", "state", "year", "ba", "bb").applyInPandas(_pair_sums, PAIR_SCHEMA)
     return sums.groupBy("country", "state", "city_a", "city_b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
