@@ -17,6 +17,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +31,16 @@ def _nfc_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: v if v is None or v.isascii() else unicodedata.normalize("NFC", v))
 
 
-def _icu_available() -> bool:
+def _session() -> SparkSession | None:
+    """The active session, or the context's default one (streaming and worker threads have no active one)."""
     spark = SparkSession.getActiveSession()
+    if spark is None and SparkContext._active_spark_context is not None:
+        spark = SparkSession.builder.getOrCreate()
+    return spark
+
+
+def _icu_available() -> bool:
+    spark = _session()
     if spark is None:
         return False
     key = id(spark.sparkContext)
