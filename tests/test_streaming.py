@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows_equal
+from thermoload.operators.catalog import location_has_files
 from thermoload.session import shared_root
 from thermoload.streaming import daily, late, monitor
 
@@ -92,3 +93,20 @@ def test_arrival_counts_per_hour(spark):
         res = monitor.run_file_arrival_monitor(spark, src, df.schema, out, ck)
     got = sorted(tuple(r) for r in res.collect())
     assert got == [("a", dt.datetime(2020, 1, 1, 10), 2, 1, 10), ("a", dt.datetime(2020, 1, 1, 11), 1, 0, 0)]
+
+
+def test_snapshots_do_not_change_the_table(spark):
+    src, out, ck = _dirs(spark)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    rows = [_row(i, 2, "Aland", "Port One", 2015, 1, 1 + i % 5, float(i), T0 + dt.timedelta(hours=i)) for i in range(7)]
+    for i, r in enumerate(rows):
+        spark.createDataFrame([r], schema).coalesce(1).write.mode("append").parquet(src)
+        daily.start_city_daily_upsert(spark, src, schema, out, ck, snapshot_every=2).awaitTermination()
+    got = sorted(tuple(r)[2:5] for r in daily.current_values(spark, out).collect())
+    expected = {}
+    for r in rows:
+        d = dt.date(2015, 1, r[7])
+        if d not in expected or (r[10], r[0]) > expected[d][1]:
+            expected[d] = (r[9], (r[10], r[0]))
+    assert got == sorted((d, v, k[1]) for d, (v, k) in expected.items())
+    assert location_has_files(spark, f"{out}/snapshots")
