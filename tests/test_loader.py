@@ -6,7 +6,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from thermoload import LoadSpec, load_table
 from thermoload.operators import catalog

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import functions as F
 
 from tests.compare import assert_rows_equal
 from thermoload.operators.catalog import location_has_files
