@@ -114,7 +114,7 @@ def unified_daily_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_data_line_counts(raw_df: DataFrame) -> DataFrame:
     """Data lines per partner file (ragged lines included): file_id, n."""
-    lines = raw.data_lines(raw_df, raw.file_headers(raw_df))
+    lines = raw.data_lines(raw_df, raw.file_headers(raw_df), strip_bom=True)
     return lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -100,10 +100,14 @@ def headers_from_first_lines(h: DataFrame) -> DataFrame:
     return h.withColumn("expected_fields", field_count(F.col("header"), F.col("delimiter")))
 
 
-def data_lines(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines joined to their file's header, with found_fields added."""
+def data_lines(raw_lines: DataFrame, headers: DataFrame, strip_bom: bool = False) -> DataFrame:
+    """Data lines joined to their file's header, with found_fields added.
+
+    A line is cleaned of trailing white space; with ``strip_bom`` a leading
+    byte-order mark is removed too, as for the header.
+    """
     j = raw_lines.join(headers, "file_id")
-    body = strip_trailing(F.col("line"))
+    body = clean_header_text(F.col("line")) if strip_bom else strip_trailing(F.col("line"))
     keep = (
         (F.col("line_no") > F.col("header_line_no"))
         & (body != "")
