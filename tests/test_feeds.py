@@ -163,3 +163,9 @@ def test_unified_daily_readings_one_row_per_city_day(spark, odd):
     n = u.count()
     assert n == u.select("country", "city", "reading_date").distinct().count()
     assert set(r[0] for r in u.select("origin").distinct().collect()) <= {"standard", "partner"}
+
+
+@pytest.mark.parametrize("tables", ["odd", "small"])
+def test_feed_file_reconciliation_matches_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same(f.feed_file_reconciliation(spark, folder), folder, f.FEED_FILE_RECONCILIATION_SQL)

@@ -134,6 +134,28 @@ def feed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("file_id", "source", "declared_rows", "actual_rows", status.alias("status"))
 
 
+# The same result in DuckDB SQL: headers and data lines by the cleaning rules above.
+FEED_FILE_RECONCILIATION_SQL = (
+    """
+WITH c AS (SELECT file_id, line_no,
+                  regexp_replace(regexp_replace(line, '^"""
+    + "\ufeff"
+    + """', ''), '\\s+$', '') AS t
+           FROM raw_lines),
+hd AS (SELECT file_id, min(line_no) AS hl FROM c WHERE t <> '' GROUP BY 1),
+hh AS (SELECT c.file_id, hd.hl, c.t AS header FROM c JOIN hd ON c.file_id = hd.file_id AND c.line_no = hd.hl),
+dl AS (SELECT c.file_id, count(*) AS n FROM c JOIN hh USING (file_id)
+       WHERE c.line_no > hh.hl AND c.t <> '' AND NOT starts_with(c.t, '#') AND c.t <> hh.header GROUP BY 1),
+std AS (SELECT file_id, count(DISTINCT line_no) AS n FROM readings GROUP BY 1),
+landed AS (SELECT file_id, sum(n) AS n FROM (SELECT * FROM dl UNION ALL SELECT * FROM std) GROUP BY 1)
+SELECT f.file_id, f.source, f.declared_rows, CAST(coalesce(l.n, 0) AS BIGINT) AS actual_rows,
+       CASE WHEN f.declared_rows IS NULL THEN 'undeclared'
+            WHEN f.declared_rows = coalesce(l.n, 0) THEN 'match' ELSE 'mismatch' END AS status
+FROM feed_files f LEFT JOIN landed l USING (file_id)
+"""
+)
+
+
 def _file_last_dates(spark: SparkSession, folder: str) -> DataFrame:
     r = readings(spark, folder).select("file_id", reading_date("year", "month", "day").alias("d"))
     return r.where(F.col("d").isNotNull()).groupBy("file_id").agg(F.max("d").alias("last_reading_date"))
