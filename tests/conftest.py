@@ -1,7 +1,9 @@
 """Shared fixtures: one local Spark session and the folders of test tables.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 table sets comes from the
-TEST_DATA_DIR environment variable.
+TEST_DATA_DIR environment variable.  The session keeps whatever
+spark.checkpoint.dir the installation sets; the library picks a private
+folder only when none is set.
 """
 
 from __future__ import annotations
@@ -47,7 +49,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", f"{work}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{work}/warehouse")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
