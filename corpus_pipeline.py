@@ -1,6 +1,6 @@
 """From raw documents to encoded training text, in stages.
 
-Toxic documents go, then exact copies.  What is left is mixed to the
+Toxic documents go, then exact copies, then near copies.  What is left is mixed to the
 sources' target weights and encoded.  Each stage is written to the shared work folder
 and read back, so a failure repeats one stage, and each works on all that the one before kept.
 """
@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoload.llm import bpe, exact_dedup, mixing, toxicity
+from thermoload.llm import bpe, exact_dedup, mixing, similar_texts, toxicity
 from thermoload.llm.store import documents, saved
 from thermoload.sources.feeds import feed_table
 
@@ -26,6 +26,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near-duplicate texts."""
+    return similar_texts.drop_similar(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as their source's target asks for."""
     return mixing.repeat_to_mix(docs)
@@ -40,6 +45,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("drop_toxic", drop_toxic),
     ("drop_exact_copies", drop_exact_copies),
+    ("drop_near_copies", drop_near_copies),
     ("mix_sources", mix_sources),
     ("encode", encode),
 ]
