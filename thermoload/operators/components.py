@@ -1,44 +1,61 @@
 """Connected components of a graph given as vertex and edge DataFrames.
 
-Every vertex starts labelled with its own id; each round a vertex takes the
-smallest label among itself and its neighbours, then jumps to its label's
-label (pointer jumping), which roughly halves the remaining distance to the
-component minimum.  Rounds are plain joins and aggregations; each round's
-labels are checkpointed, and the loop stops when no label changed.  The
-final label of a vertex is the smallest vertex id of its component.
+The graph shrinks until no edge is left.  Each round every vertex with a
+smaller neighbour points to the smallest one.  The pointers are followed to
+their ends, the ends of all edges are replaced by what they point to, and
+edges inside a component vanish.  Only vertices smaller than all their
+neighbours survive a round, so paths, stars and cliques alike take few rounds.
+Rounds are joins and aggregations with checkpointed results; the loop has no cap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoload.session import shared_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _ordered(a: Column, b: Column) -> list[Column]:
+    return [F.least(a, b).alias("low"), F.greatest(a, b).alias("high")]
+
+
+def _renamed(labels: DataFrame, pointers: DataFrame) -> DataFrame:
+    """``labels`` (id, label) with each label replaced by what it points to, if it does; ``moved`` says whether."""
+    after = pointers.select(F.col("id").alias("label"), F.col("label").alias("further"))
+    joined = labels.join(after, "label", "left")
+    return joined.select("id", F.coalesce("further", "label").alias("label"), F.col("further").isNotNull().alias("moved"))
+
+
+def _followed(pointers: DataFrame) -> DataFrame:
+    """Every pointer moved to the end of its chain, in about log2(chain length) steps."""
+    while True:
+        stepped = _renamed(pointers, pointers).checkpoint()
+        pointers = stepped.select("id", "label")
+        if stepped.where("moved").isEmpty():
+            return pointers
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``edges``: ``src``, ``dst`` (undirected).  Returns ``id``, ``label`` for every vertex that is not its component's smallest."""
+    shared_root(edges.sparkSession)
+    edges = edges.where("src <> dst").select(*_ordered(F.col("src"), F.col("dst"))).distinct().checkpoint()
+    labels = edges.select(F.col("high").alias("id"), F.col("low").alias("label")).limit(0)
+    while not edges.isEmpty():
+        pointers = _followed(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("label")).checkpoint())
+        labels = _renamed(labels, pointers).select("id", "label").unionByName(pointers).checkpoint()
+        ends = edges
+        for end in ("low", "high"):
+            to = pointers.select(F.col("id").alias(end), F.col("label").alias("to"))
+            ends = ends.join(to, end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
+        edges = ends.where("low <> high").select(*_ordered(F.col("low"), F.col("high"))).distinct().checkpoint()
+    return labels
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices``: column ``id``; ``edges``: columns ``src``, ``dst`` (undirected).
 
     Returns ``id``, ``component`` (the smallest id in its component).
     """
-    shared_root(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        via = both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst")
-        neigh = via.groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl"))
-        stepped = labels.join(neigh, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        jumped = stepped.alias("a").join(
-            stepped.alias("b"), F.col("a.label") == F.col("b.id"), "left"
-        ).select(
-            F.col("a.id").alias("id"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+    joined = vertices.select("id").distinct().join(component_labels(edges), "id", "left")
+    return joined.select("id", F.coalesce("label", "id").alias("component"))
