@@ -8,6 +8,7 @@ Linked sets must share some of their rarest elements, so only those serve as key
 * Small sets enumerate all pairs (subsets of size two) of their rarest elements.
   Few unrelated sets share such a pair.
 * Large sets, with too many pairs, use single elements, and what shares one is an inverted list.
+  An element's place in two sets bounds how much they can share, which rules out most pairs in a list.
 * The boundary is the size where enumerating pairs costs as much as scanning lists,
   which follows from how often elements occur in the corpus.
 
@@ -45,12 +46,12 @@ from thermoload.operators.components import component_labels
 CHUNK_BYTES = 1 << 22
 
 #: The bitmap of common elements has 2 ** COMMON_BITS bits; at most a sixteenth of them is set.
-COMMON_BITS = 26
+COMMON_BITS = 24
 
 #: An element in fewer texts than this is not common.
 LEAST_COMMON = 16
 
-_KEY = np.dtype([("key", "<u8"), ("set", "<i8"), ("size", "<i4")])
+_KEY = np.dtype([("key", "<u8"), ("set", "<i8"), ("size", "<i4"), ("place", "<i4")])
 
 
 def text_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +88,19 @@ def _blocks(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bitmap(bits: np.ndarray) -> np.ndarray:
+    """2 ** COMMON_BITS bits, with those of the given numbers set."""
+    found = np.zeros(1 << (COMMON_BITS - 3), np.uint8)
+    np.bitwise_or.at(found, bits >> 3, (1 << (7 - (bits & 7))).astype(np.uint8))
+    return found
+
+
+def is_set(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bits numbered by the hashes' first COMMON_BITS bits are set."""
+    bit = (hashes >> np.uint64(64 - COMMON_BITS)).astype(np.int64)
+    return (found[bit >> 3] >> (7 - (bit & 7)) & 1).astype(bool)
+
+
 def _common(docs: DataFrame, n: int) -> tuple[np.ndarray, float]:
     """The bitmap of common elements, and how long the list of a remaining element is when one is met."""
     blocks = _blocks(docs.sparkSession)
@@ -118,34 +132,31 @@ def _common(docs: DataFrame, n: int) -> tuple[np.ndarray, float]:
             break
         least = row["level"]
     bits = np.asarray(counts.where(F.col("n") >= F.lit(2**least)).select("bit").distinct().toArrow()["bit"])
-    bitmap = np.zeros(1 << COMMON_BITS, bool)
-    bitmap[bits] = True
-    return np.packbits(bitmap), scanned
+    return bitmap(bits), scanned
 
 
 def _prefix_order(hashes: np.ndarray, first: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The elements of each set, rarest first."""
-    bit = (hashes >> np.uint64(64 - COMMON_BITS)).astype(np.int64)
-    is_common = (common[bit >> 3] >> (7 - (bit & 7))) & 1
-    return hashes[np.lexsort((hashes, is_common, np.repeat(np.arange(len(first) - 1), np.diff(first))))]
+    return hashes[np.lexsort((hashes, is_set(common, hashes), np.repeat(np.arange(len(first) - 1), np.diff(first))))]
 
 
 def _keys(hashes: np.ndarray, first: np.ndarray, common: np.ndarray, percent: int, boundary: int) -> np.ndarray:
-    """The keys of all sets: (key, set, size) records."""
+    """The keys of all sets: (key, set, size, place of the key in the set) records."""
     sizes, ids = np.diff(first), set_ids(hashes, first)
     ordered = _prefix_order(hashes, first, common)
     spare = sizes + (-percent * sizes) // 100  # elements that a linked set may lack
     found = []
 
-    def add(which: np.ndarray, keys: np.ndarray) -> None:
+    def add(which: np.ndarray, keys: np.ndarray, place: np.ndarray | int = 0) -> None:
         out = np.empty(len(keys), _KEY)
-        out["key"], out["set"], out["size"] = keys, ids[which], sizes[which]
+        out["key"], out["set"], out["size"], out["place"] = keys, ids[which], sizes[which], place
         found.append(out)
 
     large = np.flatnonzero(sizes * 100 > percent * boundary)  # also small ones that a large one may link with
     count = np.minimum(spare[large] + 1, sizes[large])
     which = np.repeat(large, count)
-    add(which, ordered[first[which] + np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)])
+    place = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
+    add(which, ordered[first[which] + place], place)
     small = np.flatnonzero((sizes <= boundary) & (spare > 0))  # with nothing to spare, only equal sets link
     a, b = odd_multipliers(2, 5)
     for spared in np.unique(spare[small]):
@@ -157,7 +168,7 @@ def _keys(hashes: np.ndarray, first: np.ndarray, common: np.ndarray, percent: in
 
 
 def _lists(docs: DataFrame, n: int, percent: int, common: np.ndarray, boundary: int) -> DataFrame:
-    """Keys that several sets have: key, set, size."""
+    """Keys that several sets have: key, set, size, place."""
     blocks, shared = _blocks(docs.sparkSession), docs.sparkSession.sparkContext.broadcast(common)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,10 +184,10 @@ def _lists(docs: DataFrame, n: int, percent: int, common: np.ndarray, boundary:
         records = records[fresh]
         _, back, counts = np.unique(records["key"], return_inverse=True, return_counts=True)
         records = records[counts[back] > 1]
-        return pa.table({"key": records["key"].view(np.int64) if len(records) == 0 else records["key"].astype(np.int64), "set": records["set"], "size": records["size"]})
+        return pa.table({"key": records["key"].astype(np.int64), "set": records["set"], "size": records["size"], "place": records["place"]})
 
     packed = docs.select("text").mapInArrow(keys, "block int, packed binary")
-    return saved(packed.groupBy("block").applyInArrow(several, "key long, set long, size int"), "shared-keys")
+    return saved(packed.groupBy("block").applyInArrow(several, "key long, set long, size int, place int"), "shared-keys")
 
 
 def _with_sets(docs: DataFrame, n: int, lists: DataFrame) -> DataFrame:
@@ -228,7 +239,7 @@ def _grouped(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     while True:
         group = F.col("set") if labels is None else F.coalesce("label", "set")
         named = lists if labels is None else lists.join(labels.withColumnRenamed("id", "set"), "set", "left")
-        named = named.select("key", "set", "size", group.alias("group"))
+        named = named.select("key", "set", "size", "place", group.alias("group"))
         # each list's groups by size; the largest one's members need no comparison among themselves
         groups = named.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
         largest = groups.groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
@@ -236,14 +247,17 @@ def _grouped(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if open_lists.isEmpty():
             return labels if labels is not None else component_labels(lists.select(F.col("set").alias("src"), F.col("set").alias("dst")))
         outside = open_lists.where(F.col("group") != F.col("largest"))
-        turn = F.struct(F.xxhash64("set").alias("turn"), "set", "size", "group")
+        turn = F.struct(F.xxhash64("set").alias("turn"), "set", "size", "place", "group")
         chosen = outside.groupBy("key").agg(F.slice(F.sort_array(F.collect_set(turn)), 1, pivots).alias("pivots")) if pivots > 1 else outside.groupBy("key").agg(F.array(F.min(turn)).alias("pivots"))
         chosen = saved(chosen.select("key", F.explode("pivots").alias("pivot")), "pivots")
-        near = (100 * F.least("size", "pivot.size") >= percent * F.greatest("size", "pivot.size")) & (F.col("group") != F.col("pivot.group"))
+        # the shared key's places bound how many elements two sets can share before it and after it
+        after = F.least(F.col("size") - F.col("place"), F.col("pivot.size") - F.col("pivot.place"))
+        most = F.least("place", "pivot.place") + after
+        near = (100 * most >= percent * (F.col("size") + F.col("pivot.size") - most)) & (F.col("group") != F.col("pivot.group"))
         pairs = open_lists.join(chosen, "key").where(near).select(F.least("set", "pivot.set").alias("a"), F.greatest("set", "pivot.set").alias("b")).distinct()
         found = saved(_linked(pairs, sets, percent), "links")
         done = chosen.select("key", F.col("pivot.set").alias("set"))
-        lists = saved(open_lists.select("key", "set", "size").join(done, ["key", "set"], "left_anti"), "lists")
+        lists = saved(open_lists.select("key", "set", "size", "place").join(done, ["key", "set"], "left_anti"), "lists")
         edges = found.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         if labels is not None:
             edges = edges.unionByName(labels.select(F.col("id").alias("src"), F.col("label").alias("dst")))
@@ -251,15 +265,18 @@ def _grouped(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pivots *= 4
 
 
-def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, subsets: bool = True
+) -> DataFrame:
     """``key``, ``n_elements`` and ``group`` of every row: the smallest key that links reach from it.
 
-    ``n``: words of an element.  ``percent``: the least Jaccard similarity of a link.
+    ``n``: words of an element.  ``percent``: the least Jaccard similarity of a link.  Without ``subsets``, sets of
+    any size use single elements as keys.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     common, scanned = _common(rows, n)
     # a small set with s spare elements has about (s + 2) ** 2 / 2 pairs, a large one s + 1 lists of that length
-    boundary = int(max(0.0, 2 * scanned - 1) * 100 / (100 - percent))
+    boundary = int(max(0.0, 2 * scanned - 1) * 100 / (100 - percent)) if subsets else 0
     lists = _lists(rows, n, percent, common, boundary)
     members = _with_sets(rows, n, lists)
     sets = members.where("elements IS NOT NULL").groupBy("set").agg(F.first("elements").alias("elements"))
