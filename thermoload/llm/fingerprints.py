@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from thermoload.llm.words import flat_bytes, hash_words, mix, odd_multipliers
+from thermoload.llm.words import flat_bytes, hash_words, mix, odd_multipliers, windows
 
 EXACT = 8
 SIGNS = 256
@@ -56,12 +57,13 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     hashes, first = _paragraph_hashes(texts)
     exact = _sum_runs(mix(hashes[:, None] * odd_multipliers(EXACT, 1)), first)
 
-    words, word_first = hash_words(texts)
-    pairs = mix(words[:-1] * odd_multipliers(2, 2)[0] + words[1:]) if len(words) > 1 else words[:0]
+    lines = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), "\n")
+    pairs, line_first = windows(*hash_words(lines.flatten()), 2)
+    pair_first = line_first[np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(lines)))])]
     signs = np.zeros((len(texts), SIGNS), np.int16)
     seeds = odd_multipliers(SIGNS // 64, 3)
-    for i, (a, b) in enumerate(zip(word_first[:-1].tolist(), word_first[1:].tolist(), strict=True)):
-        own = pairs[a : b - 1] if b - a > 1 else words[a:b]
+    for i, (a, b) in enumerate(zip(pair_first[:-1].tolist(), pair_first[1:].tolist(), strict=True)):
+        own = pairs[a:b]
         for start in range(0, len(own), 4096):
             bits = np.unpackbits(mix(own[start : start + 4096, None] * seeds).view(np.uint8), axis=1)
             signs[i] += (2 * _column_sums(bits) - len(bits)).astype(np.int16)

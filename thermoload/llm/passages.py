@@ -11,6 +11,9 @@ over the whole corpus, neighbours are compared, and a match is extended to the r
 the words agree.  A match reaches at most ``REACH`` words beyond the head on either side; longer
 passages hold several suffixes, whose matches are joined.
 
+Among more than ``COMPARED`` variants of one passage, the best partner may lie further away; a match can then
+end early on one side, but the passage is found.
+
 Sorting deals a passage with very many copies over several tasks.  Suffixes at the edges of a task are
 compared once more, with those of the other tasks.
 
@@ -42,7 +45,7 @@ HEAD = MIN_WORDS - NEIGHBOURS + 1
 REACH = NEIGHBOURS - 1
 
 #: How many neighbours on each side a suffix is compared with.
-COMPARED = 3
+COMPARED = 16
 
 _SUFFIX = "head long, after binary, before binary, key {key}, place int, words int"
 

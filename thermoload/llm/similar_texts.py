@@ -125,7 +125,7 @@ def _common(docs: DataFrame, n: int) -> tuple[np.ndarray, float]:
     sums = dict(counts.where("n < 0").groupBy("n").agg(F.sum("sum")).collect())
     scanned = sums.get(-1, 0.0) / max(sums.get(-2, 0.0), 1.0)
     level = F.floor(F.log2("n")).cast("int")
-    least, total = 63, 0
+    least, total = 62, 0
     for row in counts.where("n > 0").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         total += row["count"]
         if total > 1 << (COMMON_BITS - 4):
@@ -262,7 +262,7 @@ def _grouped(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if labels is not None:
             edges = edges.unionByName(labels.select(F.col("id").alias("src"), F.col("label").alias("dst")))
         labels = component_labels(edges)
-        pivots *= 4
+        pivots *= 16
 
 
 def similar_groups(

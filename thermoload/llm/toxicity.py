@@ -40,6 +40,10 @@ COLUMNS = 1 << 18
 
 FOLDS = 3
 
+#: A word counts if this many training rows hold it, and so many standard deviations tell it from chance.
+LEAST_ROWS = 5
+LEAST_DEVIATION = 6
+
 #: The chain, in its order: a text's general quality first, then toxicity.
 CHAIN = ("low_quality", "toxic")
 
@@ -79,12 +83,14 @@ class Linear:
         if share in (0.0, 1.0):
             return model
         seen_words, seen_dense = np.full(COLUMNS, 1e-8), np.full(dense.shape[1], 1e-8)
-        often = np.bincount(rows.column[use[rows.row]], minlength=COLUMNS)
-        rare = often < 3  # words that so few rows hold can't tell a class
+        # only words whose share of positive rows can't be chance get a weight
+        often, with_it = rows.back(use.astype(float)), rows.back(use * target)
+        chance = np.sqrt(often * share * (1 - share)) + 1e-9
+        useless = (often < LEAST_ROWS) | (np.abs(with_it - often * share) < LEAST_DEVIATION * chance)
         for _ in range(steps):
             error = (model.predict(rows, dense) - target) * use / use.sum()
-            slope, side = rows.back(error) + 1e-5 * model.words, dense.T @ error
-            slope[rare] = 0
+            slope, side = rows.back(error) + 1e-4 * model.words, dense.T @ error
+            slope[useless] = 0
             seen_words += slope**2
             seen_dense += side**2
             model.words -= 0.3 * slope / np.sqrt(seen_words)
