@@ -68,7 +68,12 @@ FROM feed_files GROUP BY 1, 2
 """
 
 
-def monthly_country_means(readings_df: DataFrame, watermark: str = "62 days") -> DataFrame:
+#: How long after its month a reading may still arrive.  Providers deliver up to 700 days late, and
+#: a reading that comes after its month has closed can't be counted any more.
+ALLOWED_DELAY = "760 days"
+
+
+def monthly_country_means(readings_df: DataFrame, watermark: str = ALLOWED_DELAY) -> DataFrame:
     """Monthly mean of valid readings per country, keyed by the month's first day.
 
     The event time is the reading's month; the watermark trails the latest
@@ -95,7 +100,7 @@ def run_event_time_windows(
     target: str,
     checkpoint: str,
     files_per_batch: int = 1,
-    watermark: str = "62 days",
+    watermark: str = ALLOWED_DELAY,
 ) -> DataFrame:
     """Stream readings from ``source`` and return the monthly country means emitted as months closed."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
