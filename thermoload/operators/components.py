@@ -5,7 +5,8 @@ smaller neighbour points to the smallest one.  The pointers are followed to
 their ends, the ends of all edges are replaced by what they point to, and
 edges inside a component vanish.  Only vertices smaller than all their
 neighbours survive a round, so paths, stars and cliques alike take few rounds.
-Rounds are joins and aggregations with checkpointed results; the loop has no cap.
+Rounds are joins and aggregations whose results are saved to the shared work folder;
+the loop has no cap.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoload.session import shared_root
+from thermoload.session import saved
 
 
 def _ordered(a: Column, b: Column) -> list[Column]:
@@ -30,7 +31,7 @@ def _renamed(labels: DataFrame, pointers: DataFrame) -> DataFrame:
 def _followed(pointers: DataFrame) -> DataFrame:
     """Every pointer moved to the end of its chain, in about log2(chain length) steps."""
     while True:
-        stepped = _renamed(pointers, pointers).checkpoint()
+        stepped = saved(_renamed(pointers, pointers), "pointers")
         pointers = stepped.select("id", "label")
         if stepped.where("moved").isEmpty():
             return pointers
@@ -38,17 +39,16 @@ def _followed(pointers: DataFrame) -> DataFrame:
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """``edges``: ``src``, ``dst`` (undirected).  Returns ``id``, ``label`` for every vertex that is not its component's smallest."""
-    shared_root(edges.sparkSession)
-    edges = edges.where("src <> dst").select(*_ordered(F.col("src"), F.col("dst"))).distinct().checkpoint()
+    edges = saved(edges.where("src <> dst").select(*_ordered(F.col("src"), F.col("dst"))).distinct(), "edges")
     labels = edges.select(F.col("high").alias("id"), F.col("low").alias("label")).limit(0)
     while not edges.isEmpty():
-        pointers = _followed(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("label")).checkpoint())
-        labels = _renamed(labels, pointers).select("id", "label").unionByName(pointers).checkpoint()
+        pointers = _followed(saved(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("label")), "pointers"))
+        labels = saved(_renamed(labels, pointers).select("id", "label").unionByName(pointers), "labels")
         ends = edges
         for end in ("low", "high"):
             to = pointers.select(F.col("id").alias(end), F.col("label").alias("to"))
             ends = ends.join(to, end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
-        edges = ends.where("low <> high").select(*_ordered(F.col("low"), F.col("high"))).distinct().checkpoint()
+        edges = saved(ends.where("low <> high").select(*_ordered(F.col("low"), F.col("high"))).distinct(), "edges")
     return labels
 
 
