@@ -1,24 +1,12 @@
-"""Reading the corpus and keeping intermediate tables in the shared work folder."""
+"""Reading the corpus."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoload.session import fresh_dir
 from thermoload.sources.feeds import feed_table
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus: doc_id, text, lang, source, n_chars."""
     return feed_table(spark, folder, "documents")
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to the shared work folder and read back.
-
-    Later uses read the saved rows, so work before this point runs once, and
-    a lost executor costs a file read rather than the lineage behind it.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
