@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and the bytes they decode to."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), ranks), ranks)
+    return bpe.encode(docs.select("doc_id", "source", "text"), ranks, decoded="decoded")
 
 
 STAGES = [

@@ -37,13 +37,13 @@ from thermoload.llm.words import chunks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose ids a task remembers.
-MAX_KNOWN = 400_000
+MAX_KNOWN = 200_000
 
 #: Bytes of text encoded by one query.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 
 #: Ids decoded by one query.
-DECODE_IDS = 2_000_000
+DECODE_IDS = 500_000
 
 # A row is (piece number and byte position in one integer, token).  `best` holds each piece's lowest
 # merged rank and, among equals, its leftmost position.  A piece without a pair is closed.
@@ -158,8 +158,14 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with the column ``text`` replaced by the array column ``ids``."""
+def encode(
+    docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids", pattern: str = SPLIT_PATTERN, decoded: str | None = None
+) -> DataFrame:
+    """``docs`` with the column ``text`` replaced by the array column ``ids``.
+
+    With ``decoded``, a column of that name holds the bytes that the ids decode to.  The same task
+    decodes them, so a core needs the memory of one vocabulary instead of two.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,12 +173,12 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids",
         for part in chunks(batches, text, CHUNK_BYTES):
             packed = codec.encode([t or "" for t in part.column(text).to_pylist()])
             ends = np.cumsum([0, *map(len, packed)]) // 4
-            values = pa.array(np.frombuffer(b"".join(packed), np.int32))
-            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-            yield _swap(part, text, ids, column)
+            values = np.frombuffer(b"".join(packed), np.int32)
+            out = _swap(part, text, ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)))
+            yield _swap(out, decoded, decoded, _decoded(codec, values, np.diff(ends))) if decoded else out
 
-    kept = [f for f in docs.schema if f.name not in (text, ids)]
-    return docs.mapInArrow(run, _schema(kept, ids, "array<int>"))
+    kept = [f for f in docs.schema if f.name not in (text, ids, decoded)]
+    return docs.mapInArrow(run, _schema(kept, ids, "array<int>") + (f", `{decoded}` binary" if decoded else ""))
 
 
 def decode(encoded: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -183,16 +189,22 @@ def decode(encoded: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "d
         codec = _codec(shared.value, SPLIT_PATTERN)
         for batch in batches:
             counts = np.asarray(pc.fill_null(pc.list_value_length(batch.column(ids)), 0), np.int64)
-            group = np.cumsum(counts) // DECODE_IDS
-            for start, stop in _runs(group):
-                part = batch.slice(start, stop - start)
-                values = part.column(ids).flatten().to_numpy(zero_copy_only=False).astype(np.int32)
-                yield _swap(part, decoded, decoded, pa.array(codec.decode(values, counts[start:stop]), pa.binary()))
+            values = batch.column(ids).flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+            yield _swap(batch, decoded, decoded, _decoded(codec, values, counts))
 
     kept = [f for f in encoded.schema if f.name != decoded]
     return encoded.mapInArrow(run, _schema(kept, decoded, "binary"))
 
 
+def _decoded(codec: Codec, values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The bytes of each run of ``counts`` ids, about DECODE_IDS of them by one query."""
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    found = []
+    for start, stop in _runs(ends[1:] // DECODE_IDS):
+        found += codec.decode(values[ends[start] : ends[stop]], counts[start:stop])
+    return pa.array(found, pa.binary())
+
+
 def _runs(group: np.ndarray) -> Iterator[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(group)) + 1
     yield from zip([0, *edges.tolist()], [*edges.tolist(), len(group)], strict=True) if len(group) else ()
@@ -213,7 +225,7 @@ def encode_documents(spark: SparkSession, folder: str, vocabulary: str | None =
     ``vocabulary``: a rank file; by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR.
     """
     ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    both = decode(encode(documents(spark, folder).select("doc_id", "text"), ranks), ranks)
+    both = encode(documents(spark, folder).select("doc_id", "text"), ranks, decoded="decoded")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
