@@ -79,6 +79,45 @@ def test_bad_select_leaves_the_old_table(spark, work, bad):
     assert catalog.row_count(spark, "demo", "t4").first()["row_count"] == 5
 
 
+def test_reload_failing_at_run_time_keeps_the_old_rows(spark, work):
+    src = write_text(f"{work}/in", "feed.csv", FEED)
+    load_table(spark, spec(work, src, table="kept"))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        load_table(spark, spec(work, src, table="kept", select="SELECT CAST(City AS INT) AS n FROM _src_"))
+    assert catalog.read_table(spark, "demo", "kept").count() == 5
+
+
+def test_reload_may_read_the_old_rows_through_a_view(spark, work):
+    src = write_text(f"{work}/in", "feed.csv", FEED)
+    load_table(spark, spec(work, src, table="seen"))
+    spark.read.parquet(f"{work}/store/warehouse/demo.db/seen").createOrReplaceTempView("old_rows")
+    load_table(spark, spec(work, src, table="seen", select="SELECT (SELECT count(*) FROM old_rows) AS n FROM _src_ LIMIT 1"))
+    assert catalog.read_table(spark, "demo", "seen").first()["n"] == 5
+
+
+@pytest.mark.parametrize(
+    ("select", "expected"),
+    [
+        ("SELECT a.City FROM _src_ a JOIN demo.base b ON a.ReadingId = b.ReadingId AND b.AvgTemperature > 5", {("Alpha",)}),
+        ("SELECT ReadingId, row_number() OVER (ORDER BY City DESC) AS n FROM _src_ WHERE ReadingId < 3", {(2, 1), (1, 2)}),
+        ("SELECT ReadingId > 2 AS late, count(*) AS n FROM _src_ GROUP BY ROLLUP (ReadingId > 2)", {(None, 5), (False, 2), (True, 3)}),
+        ("SELECT ReadingId FROM _src_ EXCEPT SELECT ReadingId FROM demo.base WHERE ReadingId > 1", {(1,)}),
+    ],
+)
+def test_selects_with_joins_windows_rollups_and_set_operations(spark, work, select, expected):
+    src = write_text(f"{work}/in", "feed.csv", FEED)
+    load_table(spark, spec(work, src, table="base"), overwrite_location=True)
+    load_table(spark, spec(work, src, table="derived", select=select))
+    assert {tuple(r) for r in catalog.read_table(spark, "demo", "derived").collect()} == expected
+
+
+def test_files_under_a_location_are_found_by_text():
+    files = [f"file:///data/in%20put/part-{i}.csv" for i in range(100_000)]
+    assert catalog.files_under(files, "file:/data/in") == []
+    assert catalog.files_under(files, "file:/data/in put") == files
+    assert catalog.files_under(["s3a://b/x/y.csv"], "s3a://b/x") == ["s3a://b/x/y.csv"]
+
+
 def test_trailing_semicolon_comment_and_cte_work(spark, work):
     src = write_text(f"{work}/in", "feed.csv", FEED)
     sel = "WITH v AS (SELECT * FROM _src_ WHERE AvgTemperature <> -99)\nSELECT * FROM v ORDER BY ReadingId -- done\n;"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +52,12 @@ def test_forecast_one_row_per_city(spark, odd):
 def test_changepoints_are_inside_the_series(spark, odd):
     c = s.changepoint_detection(spark, odd, min_shift=0.0, min_t=0.0)
     assert c.where((F.col("months_before") < 12) | (F.col("months_after") < 12)).count() == 0
+
+
+def test_both_planted_level_shifts_are_found_and_noise_has_none():
+    noise = np.random.default_rng(5).normal(0, 1, 144)
+    planted = noise + np.repeat([0.0, 6.0, -2.0], [40, 50, 54])
+    found = [shift[0] for shift in s.level_shifts(planted, 12, 3.0, 6.0)]
+    assert len(found) == 2 and abs(found[0] - 40) <= 1 and abs(found[1] - 90) <= 1
+    assert s.level_shifts(noise, 12, 3.0, 6.0) == []
+    assert s.level_shifts(noise[:20], 12, 0.0, 0.0) == []

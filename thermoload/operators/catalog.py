@@ -12,20 +12,27 @@ Replacing a table is guarded, because the obvious forms lose data:
   else's files is refused;
 * a query that reads files under the target location is refused, since the
   overwrite would delete its own input;
+* where files are overwritten, the new rows are first written in full to the
+  shared work folder, so a query that fails at run time leaves the old table;
 * managed tables are refused (dropping them deletes their data).
 
-An overwrite is not atomic: if the write itself fails at run time, the old
-table is already gone.
+A reload therefore writes its rows twice, and a first load once.  The second
+write copies finished rows; should it fail, they stay in the work folder.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoload.session import fresh_dir
+
 NAME_PATTERN = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -89,11 +96,20 @@ def location_has_files(spark: SparkSession, location: str) -> bool:
     return len(fs.listStatus(path)) > 0
 
 
-def is_under(spark: SparkSession, path: str, location: str) -> bool:
-    """Whether ``path`` is the location itself or lies inside it."""
-    p = qualify_path(spark, path)
-    loc = qualify_path(spark, location)
-    return p == loc or p.startswith(loc + "/")
+def input_files(df: DataFrame) -> list[str]:
+    """``df.inputFiles()`` in one call to the JVM instead of one for each file."""
+    mapper = df.sparkSession.sparkContext._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    return json.loads(mapper.writeValueAsString(df._jdf.inputFiles()))
+
+
+def files_under(files: Iterable[str], location: str) -> list[str]:
+    """Those of the files (encoded URIs) that are the location, a qualified path, or lie inside it."""
+
+    def plain(path: str) -> str:
+        return re.sub("^file:/+", "file:/", path)
+
+    target = plain(location)
+    return [f for f in files if (plain(unquote(f)) + "/").startswith(target + "/")]
 
 
 # -- catalog commands ------------------------------------------------------
@@ -170,9 +186,8 @@ def check_columns(df: DataFrame) -> None:
 
 def check_not_reading_location(spark: SparkSession, df: DataFrame, location: str, extra_inputs=()) -> None:
     """Refuse a query whose input files lie under the location it would overwrite."""
-    for f in list(df.inputFiles()) + list(extra_inputs):
-        if is_under(spark, f, location):
-            raise LoadError(f"the query reads {f}, which lies under the target {location}", "source_in_target")
+    for f in files_under([*input_files(df), *extra_inputs], qualify_path(spark, location)):
+        raise LoadError(f"the query reads {f}, which lies under the target {location}", "source_in_target")
 
 
 def create_table(spark: SparkSession, df: DataFrame, database: str, table: str, location: str) -> bool:
@@ -203,8 +218,8 @@ def replace_table(
 ) -> None:
     """Store ``df`` as the external Parquet table, replacing its rows and schema.
 
-    ``extra_inputs`` are further paths the query reads (such as its CSV
-    source) that must not lie under the location.
+    ``extra_inputs`` are further files the query reads (such as its CSV
+    source), named as ``input_files`` does, that must not lie under the location.
     """
     name = qualified(database, table)
     check_columns(df)
@@ -214,8 +229,16 @@ def replace_table(
         if kind.upper() == "MANAGED":
             raise LoadError(f"{name} is a managed table; it is not replaced", "managed_table")
         owned = current is not None and qualify_path(spark, current) == qualify_path(spark, location)
-    if not owned and not overwrite_location and location_has_files(spark, location):
+    filled = location_has_files(spark, location)
+    if filled and not owned and not overwrite_location:
         raise LoadError(f"location {location} holds files that {name} does not own", "location_not_owned")
     check_not_reading_location(spark, df, location, extra_inputs)
+    if filled:
+        staged = fresh_dir(spark, f"reload-{table}")
+        df.write.parquet(staged)
+        df = spark.read.schema(df.schema).parquet(staged)
     drop_table(spark, database, table)
     df.write.format("parquet").mode("overwrite").option("path", location).saveAsTable(name)
+    if filled:
+        fs, path = _fs_path(spark, staged)
+        fs.delete(path, True)

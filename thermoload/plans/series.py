@@ -10,6 +10,8 @@ and aggregations that follow.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -262,61 +264,64 @@ SELECT *, CAST(first_autumn_frost - last_spring_frost - 1 AS INT) AS growing_day
 
 # -- jobs whose output is not fixed by a rule --------------------------------
 
+def level_shifts(x: np.ndarray, min_length: int, min_shift: float, min_t: float) -> list[tuple]:
+    """Every significant shift of level in ``x``: (index, mean before, mean after, t statistic, length before, after).
+
+    The split with the largest two-sample t statistic is a shift when it is large enough; then the parts on
+    both sides are split in turn.  Means and lengths are those of the part that was split.
+    """
+    found, parts = [], [(0, len(x))]
+    while parts:
+        start, stop = parts.pop()
+        n = stop - start
+        k = np.arange(min_length, n - min_length + 1)
+        if not len(k):
+            continue
+        part = x[start:stop]
+        s1, s2 = np.cumsum(part), np.cumsum(part * part)
+        before, after = s1[k - 1] / k, (s1[-1] - s1[k - 1]) / (n - k)
+        within = s2[-1] - k * before**2 - (n - k) * after**2
+        t = np.abs(after - before) / np.sqrt(np.maximum(within / max(n - 2, 1), 1e-12) * (1 / k + 1 / (n - k)))
+        t[np.abs(after - before) < min_shift] = -1.0
+        best = int(np.argmax(t))
+        if t[best] >= min_t:
+            split = start + int(k[best])
+            found.append((split, before[best], after[best], t[best], split - start, stop - split))
+            parts += [(start, split), (split, stop)]
+    return sorted(found)
+
+
 def changepoint_detection(
     spark: SparkSession, folder: str, min_months: int = 12, min_shift: float = 3.0, min_t: float = 6.0
 ) -> DataFrame:
-    """The strongest level shift of each city's deseasonalised monthly series, where it is significant.
+    """Every significant level shift of each city's deseasonalised monthly series.
 
     Daily values minus the city's calendar-month normal are averaged per month.
-    For every split of that series into a before and an after part (each at
-    least ``min_months`` long), prefix sums give both means; the split with
-    the largest Welch-like t statistic is reported when the shift is at least
-    ``min_shift`` degrees and the statistic at least ``min_t``.  Everything
-    is windows over one city's months (at most 144), so no group grows.
+    Splits leave at least ``min_months`` on both sides, and count when the means
+    differ by ``min_shift`` degrees with a t statistic of ``min_t``.  A task holds
+    one city's months at a time (at most 144), so no group grows.
     """
     v = _valid(spark, folder)
     anom = v.withColumn(
         "a", F.col("avg_temperature") - F.avg("avg_temperature").over(Window.partitionBy(*CITY_COLS, "month"))
     )
-    m = anom.groupBy(*CITY_COLS, "year", "month").agg(F.avg("a").alias("x"))
-    m = m.withColumn("month_start", F.make_date("year", "month", F.lit(1)))
-    w = Window.partitionBy(*CITY_COLS).orderBy("month_start")
-    whole = Window.partitionBy(*CITY_COLS)
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    s = m.select(
-        *CITY_COLS,
-        "month_start",
-        F.count(F.lit(1)).over(run).alias("k"),
-        F.sum("x").over(run).alias("s1"),
-        F.sum(F.col("x") * F.col("x")).over(run).alias("s2"),
-        F.count(F.lit(1)).over(whole).alias("n"),
-        F.sum("x").over(whole).alias("t1"),
-        F.sum(F.col("x") * F.col("x")).over(whole).alias("t2"),
-        F.lead("month_start").over(w).alias("next_start"),
-    )
-    k, n = F.col("k"), F.col("n")
-    mean_b = F.col("s1") / k
-    mean_a = (F.col("t1") - F.col("s1")) / (n - k)
-    var_b = F.col("s2") / k - mean_b * mean_b
-    var_a = (F.col("t2") - F.col("s2")) / (n - k) - mean_a * mean_a
-    pooled = (var_b * k + var_a * (n - k)) / F.greatest(n - 2, F.lit(1))
-    t = F.abs(mean_a - mean_b) / F.sqrt(F.greatest(pooled, F.lit(1e-12)) * (1 / k + 1 / (n - k)))
-    c = s.where((k >= min_months) & (n - k >= min_months)).select(
-        *CITY_COLS,
-        F.col("next_start").alias("change_date"),
-        mean_b.alias("mean_before"),
-        mean_a.alias("mean_after"),
-        (mean_a - mean_b).alias("shift"),
-        t.alias("t_stat"),
-        k.cast("int").alias("months_before"),
-        (n - k).cast("int").alias("months_after"),
+    m = anom.groupBy(*CITY_COLS, F.make_date("year", "month", F.lit(1)).alias("month_start")).agg(F.avg("a").alias("x"))
+
+    def shifts(city: tuple, months: pd.DataFrame) -> pd.DataFrame:
+        months = months.sort_values("month_start")
+        starts = months["month_start"].to_list()
+        rows = [
+            (*city, starts[i], before, after, after - before, t, n_before, n_after)
+            for i, before, after, t, n_before, n_after in level_shifts(months["x"].to_numpy(), min_months, min_shift, min_t)
+        ]
+        return pd.DataFrame(rows, columns=[*CITY_COLS, "change_date", "mean_before", "mean_after", "shift", "t_stat",
+                                           "months_before", "months_after"])
+
+    return m.groupBy(*CITY_COLS).applyInPandas(
+        shifts,
+        "country string, city string, change_date date, mean_before double, mean_after double, shift double, "
+        "t_stat double, months_before int, months_after int",
     )
-    best = c.groupBy(*CITY_COLS).agg(F.max(F.struct("t_stat", "change_date", "mean_before", "mean_after", "shift",
-                                                    "months_before", "months_after")).alias("b"))
-    out = best.select(*CITY_COLS, "b.*")
-    out = out.where((F.abs("shift") >= min_shift) & (F.col("t_stat") >= min_t))
-    return out.select(*CITY_COLS, "change_date", "mean_before", "mean_after", "shift", "t_stat",
-                      "months_before", "months_after")
 
 
 def seasonal_decomposition(spark: SparkSession, folder: str, half_window: int = 182) -> DataFrame:
