@@ -22,6 +22,8 @@ def test_ids_equal_the_library_and_round_trip(spark, docs, texts):
     more = spark.createDataFrame([(-i - 1, t, None, None, None) for i, t in enumerate(HARD)], docs.schema)
     rows = bpe.decode(bpe.encode(docs.unionByName(more), ranks), ranks).collect()
     assert len(rows) == len(texts) + len(HARD)
+    at_once = bpe.encode(docs.unionByName(more), ranks, decoded="decoded").collect()
+    assert sorted(map(str, at_once)) == sorted(map(str, rows))
     for row in rows:
         text = (HARD[-row.doc_id - 1] if row.doc_id < 0 else texts[row.doc_id // 3]) or ""
         assert row.ids == library.encode_ordinary(text)
