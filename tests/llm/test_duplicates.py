@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+from thermoload.llm import line_dedup
 from thermoload.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from thermoload.llm.line_dedup import drop_later_matches, later_matches
 from thermoload.llm.passages import MIN_WORDS, shared_passages
@@ -59,12 +61,31 @@ def test_near_copies_leave_one_and_all_wordless(docs, texts):
     assert drop_similar(docs).count() == len(set(grouped(sets, 80).values()))
 
 
-def test_lines(docs, texts):
+def repeated_lines(texts) -> dict:
+    """Each line that an earlier one resembles, with all of those, by comparing all pairs."""
     lines = {(i * 3, j): shingles(line, 1) for i, t in enumerate(texts) if t is not None for j, line in enumerate(t.split("\n"))}
-    expected = {k: g for k, g in grouped(lines, 80).items() if k != g}
-    assert {(r.doc_id, r.line): (r.kept_doc_id if "kept_doc_id" in r else r.kept_key, r.kept_line) for r in later_matches(docs).collect()} == expected
-    left = sum((r.text or "").count("\n") + 1 for r in drop_later_matches(docs).collect() if r.text)
-    assert left <= len(lines) - len(expected)
+    lines = {k: s for k, s in lines.items() if s}
+    found = {b: {a for a in lines if a < b and 100 * len(lines[a] & lines[b]) >= 80 * len(lines[a] | lines[b])} for b in lines}
+    return {b: earlier for b, earlier in found.items() if earlier}
+
+
+def test_lines(docs, texts):
+    expected = repeated_lines(texts)
+    found = {(r.doc_id, r.line): (r.earlier_key, r.earlier_line) for r in later_matches(docs).collect()}
+    assert found.keys() == expected.keys()
+    assert all(earlier in expected[at] for at, earlier in found.items())
+    left = sum(r.text.count("\n") + 1 for r in drop_later_matches(docs).collect() if r.text)
+    assert left <= sum(t.count("\n") + 1 for t in texts if t is not None) - len(expected)
+
+
+def test_borderline_lines_in_parts_of_lists(spark, monkeypatch):
+    """Lines around the threshold, whose nearest candidates often fail, in lists longer than one part."""
+    monkeypatch.setattr(line_dedup, "RUN", 8)
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(20)]
+    texts = ["\n".join(" ".join(draw.sample(base, draw.randint(3, 18))) for _ in range(4)) for _ in range(60)]
+    docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.line) for r in later_matches(docs).collect()} == repeated_lines(texts).keys()
 
 
 def test_shared_passages(docs, texts):

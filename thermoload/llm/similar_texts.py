@@ -216,7 +216,7 @@ def _with_sets(docs: DataFrame, n: int, lists: DataFrame) -> DataFrame:
     return saved(docs.mapInArrow(run, f"key {kind}, n_elements long, set long, elements binary"), "text-sets")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +256,7 @@ def _grouped(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         most = F.least("place", "pivot.place") + after
         near = (100 * most >= percent * (F.col("size") + F.col("pivot.size") - most)) & (F.col("group") != F.col("pivot.group"))
         pairs = open_lists.join(chosen, "key").where(near).select(F.least("set", "pivot.set").alias("a"), F.greatest("set", "pivot.set").alias("b")).distinct()
-        found = saved(_linked(pairs, sets, percent), "links")
+        found = saved(linked_pairs(pairs, sets, percent), "links")
         done = chosen.select("key", F.col("pivot.set").alias("set"))
         lists = saved(open_lists.select("key", "set", "size", "place").join(done, ["key", "set"], "left_anti"), "lists")
         edges = found.select(F.col("a").alias("src"), F.col("b").alias("dst"))
