@@ -56,6 +56,18 @@ def test_near_copies_by_shingles(docs, texts):
         assert {r.doc_id: r.n_elements for r in found} == {k: len(s) for k, s in sets.items()}
 
 
+def test_short_texts_link_with_one_word_more(spark):
+    """Sets of 6 and 7 shingles at 85 %, and of 4 and 5 at 80 %, in a corpus whose repeats make pairs the keys of small sets."""
+    long = " ".join(f"r{i}" for i in range(60))
+    for n, percent, size in ((4, 85, 6), (5, 80, 4)):
+        short = " ".join(f"s{i}" for i in range(size + n - 1))
+        texts = [short, short + " more", *[long] * 8]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = {r.doc_id: r.group for r in similar_groups(docs, n=n, percent=percent).collect()}
+        assert found == grouped({i: shingles(t, n) for i, t in enumerate(texts)}, percent)
+        assert found[1] == 0
+
+
 def test_near_copies_leave_one_and_all_wordless(docs, texts):
     sets = {i * 3: shingles(t, 5) for i, t in enumerate(texts)}
     assert drop_similar(docs).count() == len(set(grouped(sets, 80).values()))

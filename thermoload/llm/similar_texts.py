@@ -158,7 +158,7 @@ def _keys(hashes: np.ndarray, first: np.ndarray, common: np.ndarray, percent: in
     which = np.repeat(large, count)
     place = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
     add(which, ordered[first[which] + place], place)
-    small = np.flatnonzero((sizes <= boundary) & (spare > 0))  # with nothing to spare, only equal sets link
+    small = np.flatnonzero((sizes <= boundary) & (sizes > 1))  # a set with nothing to spare may still link with a larger one
     a, b = odd_multipliers(2, 5)
     for spared in np.unique(spare[small]):
         which = small[spare[small] == spared]
