@@ -100,16 +100,37 @@ def test_borderline_lines_in_parts_of_lists(spark, monkeypatch):
     assert {(r.doc_id, r.line) for r in later_matches(docs).collect()} == repeated_lines(texts).keys()
 
 
-def test_shared_passages(docs, texts):
-    words = {i * 3: WORD.findall(t or "") for i, t in enumerate(texts)}
+def passage_words(texts: dict) -> set:
+    """(key, word number) of all words in runs of MIN_WORDS words that several texts have, by comparing all runs."""
+    words = {k: WORD.findall(t or "") for k, t in texts.items()}
     holders: dict = {}
     for k, w in words.items():
         for i in range(len(w) - MIN_WORDS + 1):
             holders.setdefault(tuple(w[i : i + MIN_WORDS]), set()).add(k)
-    expected = {(k, j) for k, w in words.items() for i in range(len(w) - MIN_WORDS + 1) if len(holders[tuple(w[i : i + MIN_WORDS])]) > 1 for j in range(i, i + MIN_WORDS)}
+    return {(k, j) for k, w in words.items() for i in range(len(w) - MIN_WORDS + 1) if len(holders[tuple(w[i : i + MIN_WORDS])]) > 1 for j in range(i, i + MIN_WORDS)}
+
+
+def test_shared_passages(docs, texts):
     found = {(r.doc_id, j) for r in shared_passages(docs).collect() for j in range(r.start, r.stop)}
-    assert expected <= found
-    assert {k for k, _ in found} == {k for k, _ in expected}
+    assert found == passage_words({i * 3: t for i, t in enumerate(texts)})
+
+
+def test_passages_among_many_variants_and_repeats(spark):
+    """A notice that many texts have with other words after it, and a passage repeated often inside one text."""
+    draw = random.Random(4)
+
+    def some(n: int) -> str:
+        return " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+
+    notice, cycle = some(32), some(7)
+    texts = [f"{some(20)} {notice} {some(40)}" for _ in range(300)]
+    for _ in range(20):  # pairs that share 20 words and the notice after them
+        lead = some(20)
+        texts += [f"{some(10)} {lead} {notice} {some(40)}" for _ in range(2)]
+    texts += [" ".join([some(9), *[cycle] * 60, some(9)]), " ".join([some(5), *[cycle] * 40])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, j) for r in shared_passages(table).collect() for j in range(r.start, r.stop)}
+    assert found == passage_words(dict(enumerate(texts)))
 
 
 def test_empty_tables(no_docs):

@@ -1,21 +1,17 @@
-"""Passages that several documents share, found with a sparse suffix array.
+"""Passages that several documents share, found by every run of ``MIN_WORDS`` words in them.
 
-A full suffix array has an entry for every word.  This one keeps only suffixes that
-start at minimisers: the word runs with the smallest hash among their neighbours.  The
-choice depends on content alone, so documents that share a passage keep the same suffixes
-in it.  Any shared run of ``MIN_WORDS`` words holds one with ``HEAD`` words to its right.
+A shared passage is a chain of such runs, each of which another document has too.  Runs
+are compared by a hash of all their words, so a passage is found whole, whatever stands
+around it and however many variants or copies of it there are.
 
-A first pass counts these heads, and a bitmap of fixed size remembers the repeated ones.  A second pass
-emits the suffixes that start with one of them, with the words around.  They are sorted
-over the whole corpus, neighbours are compared, and a match is extended to the right and left as far as
-the words agree.  A match reaches at most ``REACH`` words beyond the head on either side; longer
-passages hold several suffixes, whose matches are joined.
+Most runs occur once, and two steps keep them from being sorted.  Each run is represented by
+its minimiser, the short word sequence with the smallest hash near its start, and the
+``HEAD`` words from there.  The choice depends on the run alone, so equal runs have equal heads.
+A first pass finds the heads that several documents have, and a bitmap of fixed size remembers them.
+Only runs with such a head are listed.
 
-Among more than ``COMPARED`` variants of one passage, the best partner may lie further away; a match can then
-end early on one side, but the passage is found.
-
-Sorting deals a passage with very many copies over several tasks.  Suffixes at the edges of a task are
-compared once more, with those of the other tasks.
+For each listed run, the smallest and the largest key tell whether several documents have it.
+They are combined where rows are read, so a passage with very many copies is no hot key.
 
 Defined results: words are compared as they are.  A null text has no words.  A passage repeated
 only inside one document, or in rows of the same key, doesn't count.  An empty table gives no passages.
@@ -32,157 +28,90 @@ from pyspark.sql import functions as F
 
 from thermoload.llm.similar_texts import COMMON_BITS, bitmap, is_set
 from thermoload.llm.store import documents
-from thermoload.llm.words import chunks, hash_words, windows
+from thermoload.llm.words import chunks, hash_words, mix, odd_multipliers, windows
 from thermoload.session import saved
 
 #: A shared passage has at least this many words.
 MIN_WORDS = 50
 
-#: A minimiser is the smallest of this many neighbouring word runs; each run has ``RUN`` words.
+#: A minimiser is the smallest of this many neighbouring word sequences; each has ``SEQUENCE`` words.
 NEIGHBOURS = 31
-RUN = 4
+SEQUENCE = 4
 
+#: A head starts at the minimiser and ends within the run, wherever in it the minimiser is.
 HEAD = MIN_WORDS - NEIGHBOURS + 1
-REACH = NEIGHBOURS - 1
-
-#: How many neighbours on each side a suffix is compared with.
-COMPARED = 16
 
-_SUFFIX = "head long, after binary, before binary, key {key}, place int, words int"
 
-
-def _heads(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each minimiser with a whole head: the head's hash, its text, its word number; then all words and text starts."""
+def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of ``MIN_WORDS`` words: its hash, its text, its start in the text, its head's hash and the head's word number."""
     words, first = hash_words(texts)
-    if len(words) < HEAD:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), words, first
-    runs = np.full(len(words) + NEIGHBOURS, np.iinfo(np.uint64).max, np.uint64)
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    counts = np.diff(first)
+    text = np.repeat(np.arange(len(counts)), counts)
     left = first[text + 1] - np.arange(len(words))
-    hashes, run_first = windows(words, first, RUN)
-    runs[np.flatnonzero(left >= RUN)] = hashes[np.repeat(np.diff(first) >= RUN, np.diff(run_first))]
-    # a run is kept if it is the first smallest of some NEIGHBOURS consecutive runs
-    smallest = np.lib.stride_tricks.sliding_window_view(runs[: len(words) + NEIGHBOURS - 1], NEIGHBOURS).argmin(axis=1)
-    at = np.unique(np.arange(len(words)) + smallest)
-    at = at[at < len(words)]
-    at = at[left[at] >= HEAD]
+    at = np.flatnonzero(left >= MIN_WORDS)
+    if not len(at):
+        none = np.zeros(0, np.int64)
+        return none.view(np.uint64), none, none, none.view(np.uint64), none
+    text = text[at]
+    sequences = np.full(len(words), np.iinfo(np.uint64).max, np.uint64)
+    hashes, sequence_first = windows(words, first, SEQUENCE)
+    sequences[left >= SEQUENCE] = hashes[np.repeat(counts >= SEQUENCE, np.diff(sequence_first))]
+    minimiser = at + np.lib.stride_tricks.sliding_window_view(sequences, NEIGHBOURS).argmin(axis=1)[at]
     heads, head_first = windows(words, first, HEAD)
-    return heads[head_first[text[at]] + at - first[text[at]]], text[at], at, words, first
+    shift = head_first[text] - first[text]
+    # three stretches as long as a head cover a run
+    parts = [heads[shift + at + offset] for offset in (0, HEAD, MIN_WORDS - HEAD)]
+    runs = mix(sum(part * factor for part, factor in zip(parts, odd_multipliers(3, 11), strict=True)))
+    return runs, text, at - first[text], heads[shift + minimiser], minimiser
+
 
+def _of_several(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that rows of different keys have."""
+    owner = F.xxhash64("key")
+    found = rows.select(column, owner.alias("owner")).groupBy(column).agg(F.min("owner").alias("least"), F.max("owner").alias("most"))
+    return found.where("least != most").select(column)
 
-def _repeated_heads(docs: DataFrame) -> np.ndarray:
-    """The bitmap of heads that occur more than once."""
 
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_heads(docs: DataFrame) -> np.ndarray:
+    """The bitmap of heads that several documents have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([pa.array(_heads(part.column("text"))[0].view(np.int64))], ["head"])
+            _, text, _, heads, number = _runs(part.column("text"))
+            once = np.unique(number, return_index=True)[1]
+            yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(text[once])), pa.array(heads[once].view(np.int64))], ["key", "head"])
 
-    repeated = docs.select("text").mapInArrow(heads, "head long").groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    heads = _of_several(docs.mapInArrow(run, f"key {docs.schema['key'].dataType.simpleString()}, head long"), "head")
     bit = F.call_function("shiftrightunsigned", F.col("head"), F.lit(64 - COMMON_BITS)).cast("int")
-    return bitmap(np.asarray(repeated.select(bit.alias("bit")).distinct().toArrow()["bit"]))
+    return bitmap(np.asarray(heads.select(bit.alias("bit")).distinct().toArrow()["bit"]))
 
 
-def _suffixes(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """The suffixes at repeated heads, with ``REACH`` words after the head and before it (nearest first)."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated)
-    kind = docs.schema["key"].dataType.simpleString()
+def _listed_runs(docs: DataFrame, heads: np.ndarray) -> DataFrame:
+    """key, start and run (its hash) of all runs whose head several documents (very likely) have."""
+    shared = docs.sparkSession.sparkContext.broadcast(heads)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = np.arange(REACH)
         for part in chunks(batches, "text"):
-            heads, text, at, words, first = _heads(part.column("text"))
-            again = is_set(shared.value, heads)
-            heads, text, at = heads[again], text[again], at[again]
-            short = (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1)  # 0 stands for no word
-            after, before = at[:, None] + HEAD + steps, at[:, None] - 1 - steps
-            right = np.where(after < first[text + 1][:, None], short[np.minimum(after, max(len(short) - 1, 0))] if len(short) else 0, 0)
-            left = np.where(before >= first[text][:, None], short[before] if len(short) else 0, 0)
+            runs, text, start, heads, _ = _runs(part.column("text"))
+            listed = is_set(shared.value, heads)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(heads.view(np.int64)),
-                    *(pa.array([row.tobytes() for row in side.astype(np.uint32)], pa.binary()) for side in (right, left)),
-                    part.column("key").take(pa.array(text)),
-                    pa.array((at - first[text]).astype(np.int32)),
-                    pa.array(np.diff(first)[text].astype(np.int32)),
-                ],
-                ["head", "after", "before", "key", "place", "words"],
+                [part.column("key").take(pa.array(text[listed])), pa.array(start[listed].astype(np.int32)), pa.array(runs[listed].view(np.int64))],
+                ["key", "start", "run"],
             )
 
-    return docs.mapInArrow(run, _SUFFIX.format(key=kind))
-
-
-def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many first columns of the rows agree; 0 stands for no word."""
-    differs = np.column_stack([(a != b) | (a == 0), np.ones(len(a), bool)])
-    return differs.argmax(axis=1)
-
-
-def _compare(table: pa.Table) -> pa.Table:
-    """Each sorted suffix that agrees with a neighbour of another key on enough words, with the widest match."""
-    n = len(table)
-    right, left = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32).reshape(n, REACH) for c in ("after", "before"))
-    head, place = table["head"].to_numpy(), table["place"].to_numpy()
-    keys = table["key"].combine_chunks().dictionary_encode(null_encoding="encode")
-    key = (keys.combine_chunks() if isinstance(keys, pa.ChunkedArray) else keys).indices.to_numpy()
-    start, stop = place.copy(), place.copy()
-    for step in range(1, COMPARED + 1):
-        a = np.flatnonzero((head[:-step] == head[step:]) & (key[:-step] != key[step:])) if n > step else np.zeros(0, np.int64)
-        b = a + step
-        after, before = _agreeing(right[a], right[b]), _agreeing(left[a], left[b])
-        enough = after + before + HEAD >= MIN_WORDS
-        for rows in (a, b):
-            own, more, less = rows[enough], after[enough], before[enough]
-            start[own] = np.minimum(start[own], place[own] - less)
-            stop[own] = np.maximum(stop[own], place[own] + HEAD + more)
-    matched = stop > place
-    return pa.table({"key": table["key"], "start": start, "stop": stop}).filter(pa.array(matched))
-
-
-def _neighbour_matches(suffixes: DataFrame, key_type: str) -> DataFrame:
-    """Matches among neighbours in the sorted order, each task comparing its own; then among the tasks' edges."""
-    out = f"key {key_type}, start int, stop int, edge struct<{_SUFFIX.format(key=key_type).replace(' ', ':').replace(',:', ',')}>"
-    names = ["head", "after", "before", "key", "place", "words"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first = None, True
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if first:
-                yield edges(table.slice(0, COMPARED))
-                first = False
-            both = table if held is None else pa.concat_tables([held, table])
-            yield from matches(both)
-            held = both.slice(max(0, len(both) - COMPARED))
-        if held is not None:
-            yield edges(held)
-
-    def matches(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        for part in _compare(table).combine_chunks().to_batches():
-            edge = pa.nulls(len(part), pa.struct([table.schema.field(n) for n in names]))
-            yield pa.RecordBatch.from_arrays([*part.columns, edge], ["key", "start", "stop", "edge"])
-
-    def edges(table: pa.Table) -> pa.RecordBatch:
-        part = table.combine_chunks().to_batches()[0]
-        nothing = pa.nulls(len(part), pa.int32())
-        edge = pa.StructArray.from_arrays([part.column(n) for n in names], fields=[part.schema.field(n) for n in names])
-        return pa.RecordBatch.from_arrays([part.column("key"), nothing, nothing, edge], ["key", "start", "stop", "edge"])
-
-    order = ["head", "after", "before", "key", "place"]
-    found = saved(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, out), "matches")
-    at_edges = found.where("edge IS NOT NULL").select("edge.*").distinct().coalesce(1).sortWithinPartitions(*order).mapInArrow(run, out)
-    return found.unionByName(at_edges).where("start IS NOT NULL").select("key", "start", "stop")
+    return docs.mapInArrow(run, f"key {docs.schema['key'].dataType.simpleString()}, start int, run long")
 
 
 def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per passage of a document that another document has too: ``key``, ``start`` and ``stop`` (word numbers, from 0)."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    suffixes = saved(_suffixes(rows, _repeated_heads(rows)), "suffixes")
-    found = _neighbour_matches(suffixes, rows.schema["key"].dataType.simpleString()).distinct()
-    in_order = Window.partitionBy("key").orderBy("start", "stop")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    new = F.when(reached.isNull() | (F.col("start") > reached), 1).otherwise(0)
+    listed = saved(_listed_runs(rows, _shared_heads(rows)), "listed-runs")
+    found = listed.join(_of_several(listed, "run"), "run", "left_semi").select("key", "start")
+    in_order = Window.partitionBy("key").orderBy("start")
+    before = F.lag("start").over(in_order)
+    new = F.when(before.isNull() | (F.col("start") > before + MIN_WORDS), 1).otherwise(0)
     passages = found.withColumn("new", new).withColumn("passage", F.sum("new").over(in_order))
-    joined = passages.groupBy("key", "passage").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    joined = passages.groupBy("key", "passage").agg(F.min("start").alias("start"), (F.max("start") + MIN_WORDS).alias("stop"))
     return joined.select(F.col("key").alias(key), "start", "stop")
 
 
