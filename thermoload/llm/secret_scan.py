@@ -3,10 +3,11 @@
 Patterns find candidates of four kinds.  Three of them (an assignment to a
 secret's name, an access key, a long hex run) always count.  The fourth, any long
 token of mixed letters and digits, is too broad by itself.  It counts only when
-the whole corpus shows it with one owner: a token that several owners have is a
-copied example or a public identifier.  Ownership is the number of distinct
-repositories and owners for each candidate's hash, combined where rows are read
-before anything moves, so a token in very many texts is no hot key.
+the whole corpus shows it in few repositories and one owner has all of these.  A token
+that owners have in repositories of their own, or that stands in many repositories of one
+owner, is a copied example or a public identifier.  A copy of a repository with another
+owner changes nothing.  Distinct repositories and owners are counted for each candidate's
+hash, combined before they move, so a token in very many texts is no hot key.
 
 All work is done by built-in functions.  Positions come from the lengths of
 the pieces between matches, summed in order, and count code points.
@@ -33,11 +34,11 @@ KINDS = {
     "token": (r"(?<![A-Za-z0-9_+=-])(?=[A-Za-z_+=-]*[0-9])(?=[0-9a-z_+=-]*[A-Z])[A-Za-z0-9_+=-]{20,}", 0, 20),
 }
 
-#: The kind that counts only with few owners.
+#: The kind that counts only in few repositories, all of one owner.
 BROAD = "token"
 
-#: Owners that a live credential of the broad kind has at most.
-MOST_OWNERS = 1
+#: Repositories that a live credential of the broad kind is in at most.
+MOST_REPOSITORIES = 10
 
 
 def _hits(text: Column, kind: str) -> Column:
@@ -71,11 +72,11 @@ def find_secrets(docs: DataFrame, key: str, text: str, repository: str, owner: s
     spans = each.withColumn("end", end).withColumn("start", F.col("end") - F.col("length")).where(F.col("value").isNotNull())
 
     held = each.where(F.col("value").isNotNull()).select("value", "repository", "owner").distinct()
-    owned = held.groupBy("value").agg(
-        (F.countDistinct("owner") + F.max(F.col("owner").isNull().cast("int"))).alias("owners"),
-        (F.countDistinct("repository") + F.max(F.col("repository").isNull().cast("int"))).alias("repositories"),
-    )
-    live = spans.join(owned, "value").where((F.col("kind") != BROAD) | (F.col("owners") <= MOST_OWNERS))
+    each_owner = held.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
+    by_owner = each_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.max("n").alias("most_of_one"))
+    by_repository = held.select("value", "repository").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("repositories"))
+    own = (F.col("most_of_one") == F.col("repositories")) & (F.col("repositories") <= MOST_REPOSITORIES)
+    live = spans.join(by_owner.join(by_repository, "value"), "value").where((F.col("kind") != BROAD) | own)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     span = F.struct("start", order.alias("kind_order"), "kind", "end", "owners", "repositories")
     found = live.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
@@ -92,8 +93,9 @@ def _listed(spans: Column) -> Column:
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document, each a repository of its own, with the sources as owners."""
-    found = find_secrets(documents(spark, folder).select("doc_id", "text", "source"), "doc_id", "text", "doc_id", "source")
+    """Secrets in every document, with the sources as owners; all copies of one text are one repository."""
+    docs = documents(spark, folder).select("doc_id", "text", "source", F.xxhash64("text").alias("content"))
+    found = find_secrets(docs, "doc_id", "text", "content", "source")
     spans, certain = F.col("spans"), F.filter("spans", lambda s: s["kind"] != BROAD)
 
     def count(kind: str) -> Column:
