@@ -78,6 +78,25 @@ def test_months_are_emitted_once_the_watermark_passes(spark):
     assert got == [("aland", dt.date(2015, 1, 1), 3, 1.0)]
 
 
+def test_closed_late_and_open_readings_are_all_valid_ones(spark):
+    src, out, ck = _dirs(spark)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    arrivals = [
+        [_row(1, 2, "Aland", "A", 2015, 1, 1, 10.0, T0), _row(1, 3, "Aland", "A", 2015, 1, 2, 20.0, T0)],
+        [_row(2, 2, "Aland", "A", 2015, 6, 1, 70.0, T0), _row(2, 3, "Aland", "A", 2015, 1, 3, 30.0, T0)],
+        [_row(3, 2, "Aland", "B", 2015, 1, 4, 90.0, T0), _row(3, 3, "Aland", "B", 2015, 1, 5, -99.0, T0)],  # January has closed
+    ]
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        closed = monitor.run_event_time_windows(spark, src, schema, out, ck, watermark="62 days")
+    assert [tuple(r) for r in closed.collect()] == [("aland", dt.date(2015, 1, 1), 3, 20.0)]
+    still_open = monitor.country_months(spark, out, closed=False, delay="62 days")
+    assert [tuple(r) for r in still_open.collect()] == [("aland", dt.date(2015, 6, 1), 1, 70.0)]
+    late = monitor.readings_after_close(spark, out)
+    assert late.columns == schema.names
+    assert [(r.file_id, r.line_no) for r in late.collect()] == [(3, 2)]
+
+
 def test_arrival_counts_per_hour(spark):
     src, out, ck = _dirs(spark)
     schema = "file_id bigint, uri string, source string, received_at timestamp_ntz, declared_rows bigint, delimiter string, replaces_file_id bigint"

@@ -1,10 +1,11 @@
 """Streaming monitors: file arrivals per provider and hour, and monthly country means by event time.
 
-Both are stateful streaming aggregations: Spark keeps the running aggregates
-in its state store, checkpointed with the stream, and each micro batch emits
-the rows it changed (update mode) or the windows the watermark has closed
-(append mode).  The emitted rows are written under the batch id, so a batch
-retried after a failure overwrites its own output.
+File arrivals are a stateful streaming aggregation: Spark keeps the running
+aggregates in its state store, checkpointed with the stream, and each micro
+batch emits the rows it changed.  Monthly means are kept as counts and sums of
+each micro batch, since Spark's own watermark drops late rows without a trace:
+here they go to a side table.  All rows are written under the batch id, so a
+batch retried after a failure overwrites its own output.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from thermoload.functions.dates import reading_date
 from thermoload.functions.keys import name_key
+from thermoload.operators.catalog import location_has_files
 from thermoload.operators.daily import is_missing
 
 
@@ -68,31 +70,67 @@ FROM feed_files GROUP BY 1, 2
 """
 
 
-#: How long after its month a reading may still arrive.  Providers deliver up to 700 days late, and
-#: a reading that comes after its month has closed can't be counted any more.
+#: How long a month stays open once later ones arrive.  A reading that comes after its month has
+#: closed doesn't change the month's mean any more; it goes to the side table.
 ALLOWED_DELAY = "760 days"
 
 
-def monthly_country_means(readings_df: DataFrame, watermark: str = ALLOWED_DELAY) -> DataFrame:
-    """Monthly mean of valid readings per country, keyed by the month's first day.
-
-    The event time is the reading's month; the watermark trails the latest
-    month seen by ``watermark``, and a month is emitted once the watermark
-    has passed it.  Rows for a month already closed are dropped as too late.
-    """
+def _valid_by_month(readings_df: DataFrame) -> DataFrame:
+    """The readings with a value and a real date, with their month's first day as ``month_start``."""
     d = reading_date("year", "month", "day")
-    rows = readings_df.select(
-        name_key("country").alias("country"),
-        F.date_trunc("month", d.cast("timestamp")).alias("month_start"),
-        "avg_temperature",
-    ).where(F.col("month_start").isNotNull() & ~is_missing("avg_temperature"))
-    return (
-        rows.withWatermark("month_start", watermark)
-        .groupBy("country", "month_start")
-        .agg(F.count(F.lit(1)).alias("n_values"), F.avg("avg_temperature").alias("mean_temp"))
+    rows = readings_df.withColumn("month_start", F.date_trunc("month", d.cast("timestamp")))
+    return rows.where(F.col("month_start").isNotNull() & ~is_missing("avg_temperature"))
+
+
+def _monthly_sums(valid: DataFrame) -> DataFrame:
+    return valid.groupBy(name_key("country").alias("country"), "month_start").agg(
+        F.count(F.lit(1)).alias("n_values"), F.sum("avg_temperature").alias("total")
     )
 
 
+def _means(sums: DataFrame) -> DataFrame:
+    n = F.sum("n_values")
+    return sums.groupBy("country", "month_start").agg(n.alias("n_values"), (F.sum("total") / n).alias("mean_temp"))
+
+
+def monthly_country_means(readings_df: DataFrame) -> DataFrame:
+    """Monthly mean of valid readings per country, keyed by the month's first day."""
+    return _means(_monthly_sums(_valid_by_month(readings_df)))
+
+
+def _is_closed(sums: DataFrame, delay: str) -> F.Column:
+    """Whether ``month_start`` lies at least ``delay`` before the latest month in ``sums``."""
+    latest = sums.agg(F.max("month_start")).first()[0]
+    return F.lit(False) if latest is None else F.col("month_start") <= F.lit(latest) - F.expr(f"INTERVAL {delay}")
+
+
+def month_batch(target: str, delay: str = ALLOWED_DELAY):
+    """Readings of months that earlier batches closed go to the side table, the others into the sums."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        valid = _valid_by_month(batch)
+        late = F.lit(False)
+        if batch_id:
+            late = _is_closed(batch.sparkSession.read.parquet(f"{target}/sums").where(F.col("batch_id") < batch_id), delay)
+        valid.where(late).drop("month_start").write.mode("overwrite").parquet(f"{target}/late/batch_id={batch_id}")
+        _monthly_sums(valid.where(~late)).write.mode("overwrite").parquet(f"{target}/sums/batch_id={batch_id}")
+
+    return run
+
+
+def country_months(spark: SparkSession, target: str, closed: bool = True, delay: str = ALLOWED_DELAY) -> DataFrame:
+    """country, month, n_values and mean_temp of the months that are closed, or of those still open."""
+    sums = spark.read.parquet(f"{target}/sums")
+    is_closed = _is_closed(sums, delay)
+    months = _means(sums.where(is_closed if closed else ~is_closed))
+    return months.select("country", F.to_date("month_start").alias("month"), "n_values", "mean_temp")
+
+
+def readings_after_close(spark: SparkSession, target: str) -> DataFrame:
+    """The valid readings that arrived after their month had closed."""
+    return spark.read.parquet(f"{target}/late").drop("batch_id")
+
+
 def run_event_time_windows(
     spark: SparkSession,
     source: str,
@@ -102,25 +140,15 @@ def run_event_time_windows(
     files_per_batch: int = 1,
     watermark: str = ALLOWED_DELAY,
 ) -> DataFrame:
-    """Stream readings from ``source`` and return the monthly country means emitted as months closed."""
+    """Stream readings from ``source`` and return the monthly country means of closed months."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     q = (
-        monthly_country_means(stream, watermark)
-        .writeStream.outputMode("append")
-        .foreachBatch(_write_batches(target))
+        stream.writeStream.foreachBatch(month_batch(target, watermark))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    out = spark.read.parquet(target) if _has_output(spark, target) else None
-    empty = spark.createDataFrame([], "country string, month date, n_values bigint, mean_temp double")
-    if out is None:
-        return empty
-    return out.select("country", F.to_date("month_start").alias("month"), "n_values", "mean_temp")
-
-
-def _has_output(spark: SparkSession, target: str) -> bool:
-    from thermoload.operators.catalog import location_has_files
-
-    return location_has_files(spark, target)
+    if not location_has_files(spark, f"{target}/sums"):
+        return spark.createDataFrame([], "country string, month date, n_values bigint, mean_temp double")
+    return country_months(spark, target, delay=watermark)
