@@ -11,7 +11,8 @@ A first pass finds the heads that several documents have, and a bitmap of fixed
 Only runs with such a head are listed.
 
 For each listed run, the smallest and the largest key tell whether several documents have it.
-They are combined where rows are read, so a passage with very many copies is no hot key.
+They are combined before they move.  The runs of a passage with very many copies do meet in one task
+when they are then looked up.
 
 Defined results: words are compared as they are.  A null text has no words.  A passage repeated
 only inside one document, or in rows of the same key, doesn't count.  An empty table gives no passages.
