@@ -292,13 +292,6 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.read_table(spark, DATABASE, "feed_scan").select("file_id", "line_no", "avg_temperature")
 
 
-def ensure_database(spark: SparkSession, folder: str) -> DataFrame:
-    """Create database wx twice (the second call is a no-op) and return its listing row."""
-    catalog.ensure_database(spark, DATABASE)
-    catalog.ensure_database(spark, DATABASE)
-    return catalog.list_databases(spark).where(F.col("namespace") == DATABASE)
-
-
 def list_databases(spark: SparkSession, folder: str) -> DataFrame:
     """Store readings in wx and list the session's databases, restricted to wx and default."""
     location = _fresh_table(spark, "feed_list")
@@ -308,5 +301,4 @@ def list_databases(spark: SparkSession, folder: str) -> DataFrame:
 
 SOURCE_VIEW_SQL = "SELECT * FROM readings"
 TABLE_SCAN_SQL = "SELECT file_id, line_no, avg_temperature FROM readings"
-ENSURE_DATABASE_SQL = "SELECT 'wx' AS namespace"
 LIST_DATABASES_SQL = "SELECT * FROM (VALUES ('default'), ('wx')) AS t(namespace)"
