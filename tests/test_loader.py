@@ -87,6 +87,14 @@ def test_reload_failing_at_run_time_keeps_the_old_rows(spark, work):
     assert catalog.read_table(spark, "demo", "kept").count() == 5
 
 
+def test_failed_reload_to_a_new_location_keeps_the_old_table(spark, work):
+    src = write_text(f"{work}/in", "feed.csv", FEED)
+    load_table(spark, spec(work, src, table="moved"))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        load_table(spark, spec(work, src, table="moved", folder="/elsewhere/", select="SELECT CAST(City AS INT) AS n FROM _src_"))
+    assert catalog.read_table(spark, "demo", "moved").count() == 5
+
+
 def test_reload_may_read_the_old_rows_through_a_view(spark, work):
     src = write_text(f"{work}/in", "feed.csv", FEED)
     load_table(spark, spec(work, src, table="seen"))

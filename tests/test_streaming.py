@@ -73,7 +73,7 @@ def test_months_are_emitted_once_the_watermark_passes(spark):
     later = [_row(2, 2, "Aland", "A", 2015, 6, 1, 70.0, T0)]
     for rows in (jan, later):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
-        res = monitor.run_event_time_windows(spark, src, schema, out, ck)
+        res = monitor.run_event_time_windows(spark, src, schema, out, ck, watermark="62 days")
     got = [tuple(r) for r in res.collect()]
     assert got == [("aland", dt.date(2015, 1, 1), 3, 1.0)]
 

@@ -12,8 +12,8 @@ Replacing a table is guarded, because the obvious forms lose data:
   else's files is refused;
 * a query that reads files under the target location is refused, since the
   overwrite would delete its own input;
-* where files are overwritten, the new rows are first written in full to the
-  shared work folder, so a query that fails at run time leaves the old table;
+* where a table or files are replaced, the new rows are first written in full to
+  the shared work folder, so a query that fails at run time leaves the old table;
 * managed tables are refused (dropping them deletes their data).
 
 A reload therefore writes its rows twice, and a first load once.  The second
@@ -224,7 +224,8 @@ def replace_table(
     name = qualified(database, table)
     check_columns(df)
     owned = False
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists:
         kind, current = table_metadata(spark, database, table)
         if kind.upper() == "MANAGED":
             raise LoadError(f"{name} is a managed table; it is not replaced", "managed_table")
@@ -233,12 +234,13 @@ def replace_table(
     if filled and not owned and not overwrite_location:
         raise LoadError(f"location {location} holds files that {name} does not own", "location_not_owned")
     check_not_reading_location(spark, df, location, extra_inputs)
-    if filled:
+    replacing = exists or filled
+    if replacing:
         staged = fresh_dir(spark, f"reload-{table}")
         df.write.parquet(staged)
         df = spark.read.schema(df.schema).parquet(staged)
     drop_table(spark, database, table)
     df.write.format("parquet").mode("overwrite").option("path", location).saveAsTable(name)
-    if filled:
+    if replacing:
         fs, path = _fs_path(spark, staged)
         fs.delete(path, True)

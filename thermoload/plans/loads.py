@@ -9,6 +9,7 @@ schemas are catalog metadata, and counts are distributed aggregations.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +79,20 @@ def replace_with_new_select(spark: SparkSession, spec: LoadSpec, select: str) ->
     return catalog.read_table(spark, spec.database, spec.table)
 
 
+def reload_after_failure(spark: SparkSession, spec: LoadSpec, failing_select: str, **csv_options: str) -> DataFrame:
+    """Load ``spec``, then reload it with a select that raises an error on some rows; return the table left.
+
+    The error must reach this caller, and the first load's table must still be registered and whole.
+    """
+    load_table(spark, spec, **csv_options)
+    second = LoadSpec(spec.src, spec.root, spec.folder, spec.database, spec.table, failing_select)
+    try:
+        load_table(spark, second, **csv_options)
+    except PySparkException:
+        return catalog.read_table(spark, spec.database, spec.table)
+    raise RuntimeError(f"the reload of {spec.table} was expected to fail")
+
+
 def notebook_session(spark: SparkSession, spec: LoadSpec, k: int = 20) -> DataFrame:
     """The interactive session: load, inspect the catalog, then the ``k`` lowest real readings.
 
