@@ -45,6 +45,9 @@ GAP = 1 << 16
 #: Bytes fetched by one read, unless a single record is longer.
 READ_BYTES = 1 << 23
 
+#: Bytes of archives that one task reads.
+TASK_BYTES = 1 << 25
+
 INDEX = "archive string, offset long, length long, key string, url string, digest string, record_type string"
 RECORDS = "key string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
@@ -201,7 +204,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_pylist(records, _RECORD_SCHEMA)
 
-    wanted = index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    # the index is small beside what it names, so the number of tasks follows the bytes to read
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    wanted = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
     return wanted.sortWithinPartitions("archive", "offset").mapInArrow(run, RECORDS)
 
 
