@@ -134,7 +134,7 @@ def _twisted(a: np.ndarray, b: np.ndarray, value: float, others: list[np.ndarray
     p[-1] = d[-1] - shift
     for i in reversed(range(n - 1)):
         p[i + 1] = p[i + 1] or tiny
-        pivot = d[i] * low[i] ** 2 + p[i + 1]
+        pivot = d[i] * low[i] ** 2 + p[i + 1] or tiny
         up[i] = low[i] * d[i] / pivot
         p[i] = p[i + 1] * d[i] / pivot - shift
     best, most = np.zeros(n), 0.0
