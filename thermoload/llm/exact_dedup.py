@@ -1,10 +1,11 @@
 """Exact duplicates by progressive refinement: length, then prefix hash, then full hash.
 
-The first pass reads no more of a text than its length and its first
+The first pass takes no more from a text than its length and its first
 characters, and finds the (length, prefix hash) groups that hold several
-rows.  Only rows of such groups are hashed in full.  Counts are combined where
-rows are read, so a text with very many copies moves as a few partial sums;
-rows return to their group by a join, whose large keys adaptive execution splits.
+rows.  Only rows of such groups are compared by their full hash.  Counts are combined where
+rows are read, so a text with very many copies moves as a few partial sums.
+Rows return to their group by a join with the saved groups, whose large keys adaptive
+execution splits.  Joins carry lengths, hashes and row numbers instead of texts.
 
 Texts are equal when identical after lower-casing A-Z.  Of equal texts the row
 with the largest key stays; a null key is the smallest, and of rows that agree
@@ -33,62 +34,67 @@ def fold_case(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)
 
 
-def _refined(docs: DataFrame, key: str, text: str, carry: Column, hash_all: bool) -> DataFrame:
-    """The rows with ``digest`` (null where length or prefix tell that the text is unique), saved."""
-    rows = docs.select(
-        F.col(key).alias("key"),
-        F.coalesce(F.col(text), F.lit("")).alias("body"),
-        carry.alias("carry"),
-    ).select(
-        "*",
-        F.length("body").alias("length"),
-        F.xxhash64(fold_case(F.substring("body", 1, PREFIX))).alias("prefix"),
-    )
-    groups = rows.groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    marked = rows.join(groups.withColumn("several", F.lit(True)), ["length", "prefix"], "left")
-    digest = F.sha2(fold_case(F.col("body")), 256)
-    wanted = F.lit(True) if hash_all else F.col("several")
-    return saved(
-        marked.select("key", "carry", "several", F.when(wanted, digest).alias("digest"), F.monotonically_increasing_id().alias("row")),
-        "exact-dedup",
-    )
+def _described(key: Column, text: Column) -> list[Column]:
+    """What the first pass keeps of a row."""
+    return [
+        key.alias("key"),
+        F.length(F.coalesce(text, F.lit(""))).alias("length"),
+        F.xxhash64(fold_case(F.substring(text, 1, PREFIX))).alias("prefix"),
+    ]
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(fold_case(text), 256).alias("digest")
+
+
+def _surviving(rows: DataFrame) -> DataFrame:
+    """Those of the described rows that agree in length and prefix hash with another one."""
+    groups = rows.groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return rows.join(saved(groups.drop("n"), "text-groups"), ["length", "prefix"], "left_semi")
 
 
-def exact_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", carry: Column | None = None, hash_all: bool = False
-) -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``keep_key``, ``group_size``, ``kept``, ``digest`` and ``carry``.
+def _copies(rows: DataFrame) -> DataFrame:
+    """``digest``, ``keep`` (the order of the row that stays) and ``size`` of each text that several rows have."""
+    groups = rows.groupBy("digest").agg(F.max("order").alias("keep"), F.count(F.lit(1)).alias("size"))
+    return saved(groups.where("size > 1"), "copies")
 
-    ``carry``: a value to take along, such as a struct of all columns.  ``digest`` is the SHA-256 of the
-    case-folded text; without ``hash_all`` it is null for texts that are unique by length and prefix.
+
+def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per row of ``docs``: ``key``, ``keep_key``, ``group_size``, ``kept`` and ``digest``.
+
+    ``digest`` is the SHA-256 of every case-folded text, taken where the text is read; texts are not shuffled.
     """
-    rows = _refined(docs, key, text, F.lit(None).cast("int") if carry is None else carry, hash_all)
-    groups = (
-        rows.where("several")
-        .groupBy("digest")
-        .agg(F.max(F.struct("key", "row")).alias("keep"), F.count(F.lit(1)).alias("size"))
-        .where("size > 1")
-    )
-    joined = rows.join(groups, "digest", "left")
+    order = F.struct(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row")).alias("order")
+    rows = saved(docs.select(*_described(F.col(key), F.col(text)), _digest(F.col(text)), order), "text-digests")
+    joined = rows.join(_copies(_surviving(rows)), "digest", "left")
     return joined.select(
         "key",
         F.when(F.col("keep").isNull(), F.col("key")).otherwise(F.col("keep.key")).alias("keep_key"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("keep").isNull() | (F.col("keep.row") == F.col("row"))).alias("kept"),
+        (F.col("keep").isNull() | (F.col("keep.row") == F.col("order.row"))).alias("kept"),
         "digest",
-        "carry",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
-    found = exact_duplicates(docs, key, text, carry=F.struct(*[docs[c] for c in docs.columns]))
-    return found.where("kept").select("carry.*")
+    """``docs`` with one row of each group of equal texts.
+
+    Of rows that agree in text and key, a hash of all columns decides.  Only texts that survive the first pass are hashed in full.
+    """
+    whole = F.struct(*[docs[c] for c in docs.columns])
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), whole.alias("doc")), "numbered")
+    words, name = F.col("doc").getField(text), F.col("doc").getField(key)
+    surviving = saved(_surviving(rows.select("row", *_described(name, words))).select("row"), "surviving")
+    order = F.struct(name.alias("key"), F.xxhash64("doc").alias("hash"), "row").alias("order")
+    hashed = saved(rows.join(surviving, "row", "left_semi").select("row", _digest(words), order), "text-digests")
+    copies = _copies(hashed)
+    gone = hashed.join(copies, "digest", "left_semi").join(copies.select("keep.row"), "row", "left_anti").select("row")
+    return rows.join(gone, "row", "left_anti").select("doc.*")
 
 
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: the copy that stays, the number of copies, and the digest of its folded text."""
-    found = exact_duplicates(documents(spark, folder), hash_all=True)
+    found = exact_duplicates(documents(spark, folder))
     return found.select(
         F.col("key").alias("doc_id"),
         F.col("keep_key").alias("keep_id"),

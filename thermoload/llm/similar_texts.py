@@ -52,6 +52,9 @@ COMMON_BITS = 24
 #: An element in fewer texts than this is not common.
 LEAST_COMMON = 16
 
+#: 64-bit words of a set's outline, a power of two.
+OUTLINE = 4
+
 _KEY = np.dtype([("key", "<u8"), ("set", "<i8"), ("size", "<i4"), ("place", "<i4")])
 
 
@@ -72,6 +75,16 @@ def set_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix((sums[first[1:]] - sums[first[:-1]]) + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def outlines(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """OUTLINE 64-bit words for each set.  Each element flips one bit, so outlines differ in no more bits than sets in elements."""
+    word, bit = hashes >> np.uint64(6) & np.uint64(OUTLINE - 1), np.uint64(1) << (hashes & np.uint64(63))
+    found = np.empty((OUTLINE, len(first) - 1), np.uint64)
+    for i in range(OUTLINE):
+        flips = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(np.where(word == i, bit, np.uint64(0)))])
+        found[i] = flips[first[1:]] ^ flips[first[:-1]]
+    return found.view(np.int64)
+
+
 def _packed(block: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """Rows (block, values of that block as bytes)."""
     order = np.argsort(block, kind="stable")
@@ -192,7 +205,7 @@ def _lists(docs: DataFrame, n: int, percent: int, common: np.ndarray, boundary:
 
 
 def _with_sets(docs: DataFrame, n: int, lists: DataFrame) -> DataFrame:
-    """key, n_elements, set, and the packed elements of texts whose set is (very likely) in a list."""
+    """key, n_elements, set, and the outline and packed elements of texts whose set is (very likely) in a list."""
     bit = F.pmod("set", F.lit(1 << COMMON_BITS))
     one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
     words = lists.groupBy((bit / 64).cast("int").alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
@@ -207,13 +220,14 @@ def _with_sets(docs: DataFrame, n: int, lists: DataFrame) -> DataFrame:
             at = ids & ((1 << COMMON_BITS) - 1)
             listed = ((shared.value[at >> 6] >> (at & 63)) & 1).astype(bool)
             sets = [np.sort(short[a:b]).tobytes() if x else None for a, b, x in zip(first[:-1], first[1:], listed, strict=True)]
+            outline = pa.array(outlines(hashes, first).T.tolist(), pa.list_(pa.int64()), mask=~listed)
             yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.array(np.diff(first)), pa.array(ids), pa.array(sets, pa.binary())],
-                ["key", "n_elements", "set", "elements"],
+                [part.column("key"), pa.array(np.diff(first)), pa.array(ids), outline, pa.array(sets, pa.binary())],
+                ["key", "n_elements", "set", "outline", "elements"],
             )
 
     kind = docs.schema["key"].dataType.simpleString()
-    return saved(docs.mapInArrow(run, f"key {kind}, n_elements long, set long, elements binary"), "text-sets")
+    return saved(docs.mapInArrow(run, f"key {kind}, n_elements long, set long, outline array<long>, elements binary"), "text-sets")
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -240,7 +254,7 @@ def _grouped(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     while True:
         group = F.col("set") if labels is None else F.coalesce("label", "set")
         named = lists if labels is None else lists.join(labels.withColumnRenamed("id", "set"), "set", "left")
-        named = named.select("key", "set", "size", "place", group.alias("group"))
+        named = named.select("key", "set", "size", "place", "outline", group.alias("group"))
         # each list's groups by size; the largest one's members need no comparison among themselves
         groups = named.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
         largest = groups.groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
@@ -248,17 +262,19 @@ def _grouped(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if open_lists.isEmpty():
             return labels if labels is not None else component_labels(lists.select(F.col("set").alias("src"), F.col("set").alias("dst")))
         outside = open_lists.where(F.col("group") != F.col("largest"))
-        turn = F.struct(F.xxhash64("set").alias("turn"), "set", "size", "place", "group")
+        turn = F.struct(F.xxhash64("set").alias("turn"), "set", "size", "place", "outline", "group")
         chosen = outside.groupBy("key").agg(F.slice(F.sort_array(F.collect_set(turn)), 1, pivots).alias("pivots")) if pivots > 1 else outside.groupBy("key").agg(F.array(F.min(turn)).alias("pivots"))
         chosen = saved(chosen.select("key", F.explode("pivots").alias("pivot")), "pivots")
         # the shared key's places bound how many elements two sets can share before it and after it
         after = F.least(F.col("size") - F.col("place"), F.col("pivot.size") - F.col("pivot.place"))
         most = F.least("place", "pivot.place") + after
-        near = (100 * most >= percent * (F.col("size") + F.col("pivot.size") - most)) & (F.col("group") != F.col("pivot.group"))
+        both = F.col("size") + F.col("pivot.size")
+        flipped = sum(F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("pivot.outline")[i])) for i in range(OUTLINE))
+        near = (100 * most >= percent * (both - most)) & ((100 + percent) * (both - flipped) >= 2 * percent * both) & (F.col("group") != F.col("pivot.group"))
         pairs = open_lists.join(chosen, "key").where(near).select(F.least("set", "pivot.set").alias("a"), F.greatest("set", "pivot.set").alias("b")).distinct()
         found = saved(linked_pairs(pairs, sets, percent), "links")
         done = chosen.select("key", F.col("pivot.set").alias("set"))
-        lists = saved(open_lists.select("key", "set", "size", "place").join(done, ["key", "set"], "left_anti"), "lists")
+        lists = saved(open_lists.select("key", "set", "size", "place", "outline").join(done, ["key", "set"], "left_anti"), "lists")
         edges = found.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         if labels is not None:
             edges = edges.unionByName(labels.select(F.col("id").alias("src"), F.col("label").alias("dst")))
@@ -280,8 +296,9 @@ def similar_groups(
     boundary = int(max(0.0, 2 * scanned - 1) * 100 / (100 - percent)) if subsets else 0
     lists = _lists(rows, n, percent, common, boundary)
     members = _with_sets(rows, n, lists)
-    sets = members.where("elements IS NOT NULL").groupBy("set").agg(F.first("elements").alias("elements"))
-    labels = _grouped(lists, sets, percent)
+    described = members.where("elements IS NOT NULL").groupBy("set").agg(F.first("outline").alias("outline"), F.first("elements").alias("elements"))
+    sets = saved(described, "sets")
+    labels = _grouped(saved(lists.join(sets.select("set", "outline"), "set"), "outlined"), sets.select("set", "elements"), percent)
     named = saved(
         members.select("key", "n_elements", "set").join(labels.withColumnRenamed("id", "set"), "set", "left").select("key", "n_elements", F.coalesce("label", "set").alias("label")),
         "labelled",
@@ -291,11 +308,16 @@ def similar_groups(
     return joined.select(F.col("key").alias(key), "n_elements", F.when(F.col("n_elements") > 0, F.col("least")).otherwise(F.col("key")).alias("group"))
 
 
-def drop_similar(docs: DataFrame, text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates; rows without words stay."""
+def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, that of the smallest key; rows without words stay.
+
+    Of rows that share that key, the hash of the text decides.
+    """
     rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")), "numbered")
-    found = similar_groups(rows.select("row", F.col(f"doc.{text}").alias("text")), "row", "text", n, percent)
-    return rows.join(found.where(F.col("group") != F.col("row")).select("row"), "row", "left_anti").select("doc.*")
+    words = F.col("doc").getField(text)
+    order = F.struct(F.col("doc").getField(key).alias("key"), F.xxhash64(words).alias("hash"), "row")
+    found = similar_groups(rows.select(order.alias("order"), words.alias("text")), "order", "text", n, percent)
+    return rows.join(found.where(F.col("group.row") != F.col("order.row")).select("order.row"), "row", "left_anti").select("doc.*")
 
 
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:

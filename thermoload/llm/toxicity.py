@@ -13,7 +13,7 @@ absent, so the model's size does not grow with the corpus and a long text
 weighs no single word less.
 
 Defined results: a null or empty text has no words and gets the models'
-baseline probability, which never rejects it.  Rows whose labels are null are
+baseline probability, which rejects it only if half of the training rows or more are toxic.  Rows whose labels are null are
 not used for training.  Without labelled rows of both classes, the category's
 probability is its share of positive rows (0 without any).
 """
@@ -21,6 +21,7 @@ probability is its share of positive rows (0 without any).
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,12 @@ class Rows:
         self.row = np.repeat(np.arange(self.n), [len(w) for w in words])
         self.column = np.concatenate(words) if words else np.zeros(0, np.int64)
 
+    def only(self, wanted: np.ndarray) -> Rows:
+        """The same rows with no other words than those of the wanted columns."""
+        part, keep = copy(self), wanted[self.column]
+        part.row, part.column = self.row[keep], self.column[keep]
+        return part
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.column], self.n)
 
@@ -87,6 +94,7 @@ class Linear:
         often, with_it = rows.back(use.astype(float)), rows.back(use * target)
         chance = np.sqrt(often * share * (1 - share)) + 1e-9
         useless = (often < LEAST_ROWS) | (np.abs(with_it - often * share) < LEAST_DEVIATION * chance)
+        rows = rows.only(~useless)
         for _ in range(steps):
             error = (model.predict(rows, dense) - target) * use / use.sum()
             slope, side = rows.back(error) + 1e-4 * model.words, dense.T @ error
@@ -169,20 +177,24 @@ def fit_chain(
     return Chain.fit(Rows(words), targets)
 
 
-def score(docs: DataFrame, chain: Chain, categories: Sequence[str], carry: Column, text: str = "text") -> DataFrame:
-    """``carry`` and a probability column for each category, for every row."""
-    shared = docs.sparkSession.sparkContext.broadcast(chain)
-    rows = docs.select(carry.alias("carry"), F.col(text).alias("text"))
+def probabilities(spark: SparkSession, chain: Chain, categories: Sequence[str], text: Column) -> Column:
+    """A struct with a probability for each category.  Only the texts travel to the Python workers."""
+    shared, names = spark.sparkContext.broadcast(chain), list(categories)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, "text"):
-            found = shared.value.predict(Rows(_hashed_words(part.column("text"))))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("carry"), *(pa.array(p) for p in found.T)], ["carry", *categories]
-            )
+    @F.arrow_udf(f"struct<{', '.join(f'{c}: double' for c in names)}>")
+    def run(texts: pa.Array) -> pa.Array:
+        whole = pa.RecordBatch.from_arrays([texts], ["text"])
+        found = [shared.value.predict(Rows(_hashed_words(part.column("text")))) for part in chunks([whole], "text")]
+        columns = np.vstack([np.zeros((0, len(names))), *found]).T
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], names)
 
-    kind = rows.schema["carry"].dataType.simpleString()
-    return rows.mapInArrow(run, ", ".join([f"carry {kind}", *(f"{c} double" for c in categories)]))
+    return run(text)
+
+
+def score(docs: DataFrame, chain: Chain, categories: Sequence[str], carry: Column, text: str = "text") -> DataFrame:
+    """``carry`` and a probability column for each category, for every row."""
+    found = probabilities(docs.sparkSession, chain, categories, F.col(text)).alias("found")
+    return docs.select(carry.alias("carry"), found).select("carry", "found.*")
 
 
 def trained_chain(docs: DataFrame, labels: DataFrame) -> Chain:
@@ -203,5 +215,4 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that the chain, fitted on their labelled part, rejects as toxic."""
     chain = trained_chain(docs, labels)
-    scored = score(docs, chain, CHAIN, F.struct(*[docs[c] for c in docs.columns]))
-    return scored.where(F.col("toxic") < REJECT_FROM).select("carry.*")
+    return docs.where(probabilities(docs.sparkSession, chain, CHAIN, docs["text"])["toxic"] < REJECT_FROM)
