@@ -296,9 +296,10 @@ def similar_groups(
     boundary = int(max(0.0, 2 * scanned - 1) * 100 / (100 - percent)) if subsets else 0
     lists = _lists(rows, n, percent, common, boundary)
     members = _with_sets(rows, n, lists)
-    described = members.where("elements IS NOT NULL").groupBy("set").agg(F.first("outline").alias("outline"), F.first("elements").alias("elements"))
-    sets = saved(described, "sets")
-    labels = _grouped(saved(lists.join(sets.select("set", "outline"), "set"), "outlined"), sets.select("set", "elements"), percent)
+    described = members.where("elements IS NOT NULL")
+    sets = described.groupBy("set").agg(F.first("elements").alias("elements"))
+    drawn = described.groupBy("set").agg(F.first("outline").alias("outline"))
+    labels = _grouped(saved(lists.join(drawn, "set"), "outlined"), sets, percent)
     named = saved(
         members.select("key", "n_elements", "set").join(labels.withColumnRenamed("id", "set"), "set", "left").select("key", "n_elements", F.coalesce("label", "set").alias("label")),
         "labelled",
