@@ -68,3 +68,16 @@ def name_key(col: Column | str) -> Column:
     """Trim spaces, compose to NFC, lower-case: the matching key of a feed name."""
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(nfc(F.trim(c)))
+
+
+def register_name_key(spark: SparkSession) -> None:
+    """Make ``name_key(text)`` available to this session's SQL, for selects that match names."""
+    if _icu_available():
+        compose = f"reflect('{_ICU_CLASS}', 'compose', trim(name), false)"
+    else:
+        spark.udf.register("compose_name", _nfc_udf)
+        compose = "compose_name(trim(name))"
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION name_key(name STRING) RETURNS STRING "
+        f"RETURN lower(CASE WHEN length(name) = octet_length(name) THEN trim(name) ELSE {compose} END)"
+    )
