@@ -1,11 +1,18 @@
 """Byte-level BPE encoding and decoding as recursive SQL over token-position rows.
 
 Every task holds a small DuckDB database with the vocabulary's merge table
-(left token, right token, merged token).  A text is cut by the split pattern;
-each distinct piece becomes one row per byte.  A recursive query joins
-neighbouring rows with the merge table and contracts, in every piece at once,
-the leftmost pair of the lowest rank, until no piece has a pair left.  Decoding
-joins the ids with the vocabulary and concatenates their bytes in order.
+(left token, right token, merged token).  A text is cut by the split pattern.
+A piece that is itself a token keeps that token's id.  Any other becomes one
+row per byte.  A recursive query joins neighbouring rows with the merge table
+and contracts, in every piece at once, the leftmost pair of the lowest rank,
+until no piece has a pair left.  Decoding joins the ids with the vocabulary and
+concatenates their bytes in order.
+
+Two shortcuts leave the ids as they are and keep long unbroken pieces cheap.
+A piece is first cut where no token that occurs in it crosses, since no merge
+can cross there either.  And further pairs of the same rank contract in the
+same step, unless the merged token could at once take part in a merge of lower
+rank (it is then called rash).
 
 Pieces repeat, so a task keeps the ids of those it has seen, up to
 ``MAX_KNOWN``; beyond it the memory starts afresh and pieces are encoded again.
@@ -45,29 +52,34 @@ CHUNK_BYTES = 1 << 21
 #: Ids decoded by one query.
 DECODE_IDS = 500_000
 
-# A row is (piece number and byte position in one integer, token).  `best` holds each piece's lowest
-# merged rank and, among equals, its leftmost position.  A piece without a pair is closed.
+# A row is (part number and byte position in one integer, token).  `hits` are the places of each part's
+# lowest merged rank, numbered within runs of overlapping ones.  Every second place of a run contracts, or
+# only the part's leftmost where the merged token is `rash`.  A part without a pair is closed.
 _CONTRACT = """
 WITH RECURSIVE state AS (
   SELECT place, token, TRUE AS open FROM pieces
   UNION ALL (
     WITH near AS (
-      SELECT place, token, lead(token) OVER o AS next_token, lead(place) OVER o AS next_place, lag(place) OVER o AS prev_place
+      SELECT place, token, row_number() OVER o AS nr, lead(token) OVER o AS next_token, lead(place) OVER o AS next_place
       FROM state WHERE open WINDOW o AS (ORDER BY place)),
-    best AS (
-      SELECT place >> 32 AS piece, min((merged::BIGINT << 32) + (place & 4294967295)) AS pick
-      FROM near JOIN merges ON pair = (token::BIGINT << 32) + next_token
-      WHERE next_place >> 32 = place >> 32 GROUP BY 1),
-    picked AS (SELECT piece, (piece << 32) + (pick & 4294967295)::BIGINT AS pick_place, (pick >> 32)::INTEGER AS merged FROM best)
-    SELECT place, CASE WHEN place = pick_place THEN merged ELSE token END, pick_place IS NOT NULL
-    FROM near LEFT JOIN picked ON piece = place >> 32
-    WHERE pick_place IS NULL OR prev_place IS NULL OR prev_place <> pick_place))
+    pairs AS (
+      SELECT place, next_place, nr, merged, rash, min(merged) OVER (PARTITION BY place >> 32) AS lowest
+      FROM near JOIN merges ON pair = (token::BIGINT << 32) + next_token WHERE next_place >> 32 = place >> 32),
+    hits AS (
+      SELECT *, nr - row_number() OVER (ORDER BY nr) AS run, min(place) OVER (PARTITION BY place >> 32) AS leftmost
+      FROM pairs WHERE merged = lowest),
+    picked AS (
+      SELECT place, next_place, merged FROM hits
+      QUALIFY CASE WHEN rash THEN place = leftmost ELSE row_number() OVER (PARTITION BY run ORDER BY nr) % 2 = 1 END),
+    live AS (SELECT DISTINCT place >> 32 AS part FROM picked)
+    SELECT near.place, coalesce(picked.merged, token), part IS NOT NULL
+    FROM near LEFT JOIN picked ON near.place = picked.place LEFT JOIN live ON part = near.place >> 32
+    WHERE near.place NOT IN (SELECT next_place FROM picked)))
 SELECT (place >> 32)::INTEGER AS piece, token FROM state WHERE NOT open ORDER BY place
 """
 
 _DECODE = """
-SELECT doc, string_agg(bytes, '') AS bytes
-FROM (SELECT doc, place, bytes FROM ids JOIN vocabulary USING (token) ORDER BY place) GROUP BY doc
+SELECT doc, string_agg(bytes, '' ORDER BY place) AS bytes FROM ids JOIN vocabulary USING (token) GROUP BY doc
 """
 
 
@@ -76,6 +88,8 @@ class Codec:
 
     def __init__(self, ranks: bytes, pattern: str):
         vocabulary = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+        self.vocabulary = vocabulary
+        self.heads = {token[:i] for token in vocabulary for i in range(2, len(token) + 1)}
         self.single = np.array([vocabulary[bytes([i])] for i in range(256)], dtype=np.int32)
         self.pattern = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
@@ -85,9 +99,11 @@ class Codec:
             for i in range(1, len(token))
             if (left := vocabulary.get(token[:i])) is not None and (right := vocabulary.get(token[i:])) is not None
         ]
-        pair, merged = zip(*splits, strict=True) if splits else ((), ())
+        pair, merged = (np.array(column, np.int64) for column in zip(*splits, strict=True)) if splits else (np.zeros(0, np.int64),) * 2
+        sides = np.concatenate([pair >> 32, pair & 0xFFFFFFFF])
+        rash = np.isin(merged, sides[np.tile(merged, 2) < sides])
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-        self._table("merge_rows", pair=pa.array(pair, pa.int64()), merged=pa.array(merged, pa.int32()))
+        self._table("merge_rows", pair=pair, merged=merged.astype(np.int32), rash=pa.array(rash))
         self.db.execute("CREATE TABLE merges AS FROM merge_rows")
         # bytes as the characters of the same numbers, so that SQL text functions can join them
         text = [token.decode("latin-1").replace("\0", "Ā") for token in vocabulary]
@@ -97,9 +113,33 @@ class Codec:
     def _table(self, name: str, **columns: pa.Array | np.ndarray) -> None:
         self.db.register(name, pa.table(columns))
 
+    def parts(self, piece: bytes) -> list[bytes]:
+        """The piece cut at every place that no token occurring in it crosses."""
+        cuts, reach = [0], 1
+        for start in range(len(piece)):
+            if start >= reach:
+                cuts.append(start)
+            end = start + 2
+            while piece[start:end] in self.heads and end <= len(piece):
+                if end > reach and piece[start:end] in self.vocabulary:
+                    reach = end
+                end += 1
+            reach = max(reach, start + 1)
+        return [piece[a:b] for a, b in zip(cuts, [*cuts[1:], len(piece)], strict=True)]
+
     def contract(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, as packed 32-bit integers."""
         coded = [piece.encode() for piece in pieces]
+        cut = {piece: self.parts(piece) for piece in coded if piece not in self.vocabulary}
+        parts = list({part for found in cut.values() for part in found})
+        merged = dict(zip(parts, self._merge(parts), strict=True))
+        return [
+            b"".join([merged[part] for part in cut[piece]]) if piece in cut else np.int32(self.vocabulary[piece]).tobytes()
+            for piece in coded
+        ]
+
+    def _merge(self, coded: list[bytes]) -> list[bytes]:
+        """The packed ids of each part, by merging from its single bytes (a part that is a token may end as several)."""
         sizes = np.fromiter(map(len, coded), np.int64, len(coded))
         raw = np.frombuffer(b"".join(coded), np.uint8)
         within = np.arange(len(raw)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
