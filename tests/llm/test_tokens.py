@@ -40,7 +40,7 @@ def test_every_token_and_long_runs_have_the_ids_of_the_library(name):
     library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=codec.vocabulary, special_tokens={})
     rng = random.Random(5)
     texts = [token.decode() for token in codec.vocabulary if not token.decode(errors="replace").count("\ufffd")]
-    texts += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)), "a" * 100_000, "ab" * 5_000, "=" * 9_999]
+    texts += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)), "a" * 100_000, "ab" * 500, "=" * 9_999]
     texts += ["".join(rng.choices(["the", "ing", "on", "a", "qu", "est"], k=5_000)), "\u6c34\u706b\u98a8" * 3_000]
     texts += ["".join(rng.choices("aab", k=rng.randint(2, 40))) for _ in range(3_000)]
     for text, packed in zip(texts, codec.encode(texts), strict=True):

@@ -9,7 +9,7 @@ until no piece has a pair left.  Decoding joins the ids with the vocabulary and
 concatenates their bytes in order.
 
 Two shortcuts leave the ids as they are and keep long unbroken pieces cheap.
-A piece is first cut where no token that occurs in it crosses, since no merge
+Such a piece is first cut where no token that occurs in it crosses, since no merge
 can cross there either.  And further pairs of the same rank contract in the
 same step, unless the merged token could at once take part in a merge of lower
 rank (it is then called rash).
@@ -46,16 +46,39 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Pieces whose ids a task remembers.
 MAX_KNOWN = 200_000
 
+#: Pieces of more bytes take the two shortcuts for long pieces; the ids are the same either way.
+LONG_PIECE = 64
+
 #: Bytes of text encoded by one query.
 CHUNK_BYTES = 1 << 21
 
 #: Ids decoded by one query.
 DECODE_IDS = 500_000
 
-# A row is (part number and byte position in one integer, token).  `hits` are the places of each part's
-# lowest merged rank, numbered within runs of overlapping ones.  Every second place of a run contracts, or
-# only the part's leftmost where the merged token is `rash`.  A part without a pair is closed.
+# A row is (part number and byte position in one integer, token).  `best` holds each part's lowest
+# merged rank and, among equals, its leftmost position.  A part without a pair is closed.
 _CONTRACT = """
+WITH RECURSIVE state AS (
+  SELECT place, token, TRUE AS open FROM pieces
+  UNION ALL (
+    WITH near AS (
+      SELECT place, token, lead(token) OVER o AS next_token, lead(place) OVER o AS next_place, lag(place) OVER o AS prev_place
+      FROM state WHERE open WINDOW o AS (ORDER BY place)),
+    best AS (
+      SELECT place >> 32 AS part, min((merged::BIGINT << 32) + (place & 4294967295)) AS pick
+      FROM near JOIN merges ON pair = (token::BIGINT << 32) + next_token
+      WHERE next_place >> 32 = place >> 32 GROUP BY 1),
+    picked AS (SELECT part, (part << 32) + (pick & 4294967295)::BIGINT AS pick_place, (pick >> 32)::INTEGER AS merged FROM best)
+    SELECT place, CASE WHEN place = pick_place THEN merged ELSE token END, pick_place IS NOT NULL
+    FROM near LEFT JOIN picked ON part = place >> 32
+    WHERE pick_place IS NULL OR prev_place IS NULL OR prev_place <> pick_place))
+SELECT (place >> 32)::INTEGER AS piece, token FROM state WHERE NOT open ORDER BY place
+"""
+
+# The same for long parts, in fewer and dearer steps.  `hits` are the places of each part's lowest merged
+# rank, numbered within runs of overlapping ones.  Every second place of a run contracts, or only the
+# part's leftmost where the merged token is `rash`.
+_CONTRACT_LONG = """
 WITH RECURSIVE state AS (
   SELECT place, token, TRUE AS open FROM pieces
   UNION ALL (
@@ -89,7 +112,6 @@ class Codec:
     def __init__(self, ranks: bytes, pattern: str):
         vocabulary = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.vocabulary = vocabulary
-        self.heads = {token[:i] for token in vocabulary for i in range(2, len(token) + 1)}
         self.single = np.array([vocabulary[bytes([i])] for i in range(256)], dtype=np.int32)
         self.pattern = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
@@ -113,8 +135,15 @@ class Codec:
     def _table(self, name: str, **columns: pa.Array | np.ndarray) -> None:
         self.db.register(name, pa.table(columns))
 
+    @functools.cached_property
+    def heads(self) -> set[bytes]:
+        """All beginnings of tokens, from two bytes on."""
+        return {token[:i] for token in self.vocabulary for i in range(2, len(token) + 1)}
+
     def parts(self, piece: bytes) -> list[bytes]:
-        """The piece cut at every place that no token occurring in it crosses."""
+        """The piece, if it is long, cut at every place that no token occurring in it crosses."""
+        if len(piece) <= LONG_PIECE:
+            return [piece]
         cuts, reach = [0], 1
         for start in range(len(piece)):
             if start >= reach:
@@ -132,20 +161,22 @@ class Codec:
         coded = [piece.encode() for piece in pieces]
         cut = {piece: self.parts(piece) for piece in coded if piece not in self.vocabulary}
         parts = list({part for found in cut.values() for part in found})
-        merged = dict(zip(parts, self._merge(parts), strict=True))
+        short, long = ([part for part in parts if (len(part) > LONG_PIECE) == is_long] for is_long in (False, True))
+        merged = dict(zip(short, self._merge(short, _CONTRACT), strict=True))
+        merged.update(zip(long, self._merge(long, _CONTRACT_LONG), strict=True))
         return [
             b"".join([merged[part] for part in cut[piece]]) if piece in cut else np.int32(self.vocabulary[piece]).tobytes()
             for piece in coded
         ]
 
-    def _merge(self, coded: list[bytes]) -> list[bytes]:
+    def _merge(self, coded: list[bytes], contract: str) -> list[bytes]:
         """The packed ids of each part, by merging from its single bytes (a part that is a token may end as several)."""
         sizes = np.fromiter(map(len, coded), np.int64, len(coded))
         raw = np.frombuffer(b"".join(coded), np.uint8)
         within = np.arange(len(raw)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         place = (np.repeat(np.arange(len(coded)), sizes) << 32) + within
         self._table("pieces", place=place, token=self.single[raw])
-        out = self.db.sql(_CONTRACT).to_arrow_table()
+        out = self.db.sql(contract).to_arrow_table()
         piece, tokens = out["piece"].to_numpy(), out["token"].to_numpy().astype(np.int32)
         ends = np.searchsorted(piece, np.arange(len(coded) + 1)) * 4
         packed = tokens.tobytes()
