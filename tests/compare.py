@@ -17,11 +17,14 @@ TABLES = (
 )
 
 
-def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(folder: str, sql: str, **more_tables: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of ``sql`` over the tables in ``folder`` and ``more_tables`` (name and Parquet files)."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for name, files in more_tables.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -73,9 +76,9 @@ def assert_rows_equal(got, expected, rel: float = 1e-9) -> None:
             raise AssertionError(f"row differs: got {a}, expected {b}")
 
 
-def assert_same(spark_df, folder: str, sql: str, rel: float = 1e-9) -> int:
+def assert_same(spark_df, folder: str, sql: str, rel: float = 1e-9, **more_tables: str) -> int:
     """The Spark DataFrame and the SQL give the same multiset of rows, in the same columns."""
-    cols, expected = duck_rows(folder, sql)
+    cols, expected = duck_rows(folder, sql, **more_tables)
     got = [tuple(r) for r in spark_df.collect()]
     assert spark_df.columns == cols, (spark_df.columns, cols)
     assert_rows_equal(got, expected, rel)

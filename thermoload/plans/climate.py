@@ -270,28 +270,29 @@ FROM valid GROUP BY country, city
 """
 
 
-def hot_day_counts_above_p95(spark: SparkSession, folder: str) -> DataFrame:
-    """Per city and year, the days strictly above the city's nearest-rank 95th percentile.
+def with_p95_threshold(days: DataFrame) -> DataFrame:
+    """Valid days with ``threshold``, their city's nearest-rank 95th percentile.
 
     The threshold is the value at position ceil(0.95 n) of the city's sorted
-    valid values, computed with integer arithmetic.  The city window and the
-    per-year aggregation share one partitioning on the city.
+    valid values, computed with integer arithmetic.
     """
-    v = _valid(spark, folder)
     w = Window.partitionBy(*CITY)
-    ranked = v.select(
-        *CITY,
-        "year",
-        "avg_temperature",
+    ranked = days.select(
+        "*",
         F.row_number().over(w.orderBy("avg_temperature")).alias("pos"),
         F.count(F.lit(1)).over(w).alias("n"),
     )
     target = F.floor((F.col("n") * 95 + 99) / 100)
-    with_t = ranked.withColumn(
-        "threshold",
-        F.max(F.when(F.col("pos") == target, F.col("avg_temperature"))).over(w),
-    )
-    return with_t.groupBy(*CITY, "year").agg(
+    at_target = F.when(F.col("pos") == target, F.col("avg_temperature"))
+    return ranked.withColumn("threshold", F.max(at_target).over(w)).drop("pos", "n")
+
+
+def hot_day_counts_above_p95(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and year, the days strictly above the city's nearest-rank 95th percentile.
+
+    The city window and the per-year aggregation share one partitioning on the city.
+    """
+    return with_p95_threshold(_valid(spark, folder)).groupBy(*CITY, "year").agg(
         F.first("threshold").alias("threshold"),
         F.count(F.lit(1)).alias("n_days"),
         F.count(F.when(F.col("avg_temperature") > F.col("threshold"), 1)).alias("n_hot"),

@@ -57,6 +57,21 @@ def parse_raw_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return write_partner_parse(spark, raw_lines(spark, folder), fresh_dir(spark, "partner-readings"))
 
 
+def partner_rows(partner: DataFrame, files: DataFrame) -> DataFrame:
+    """Parsed partner lines in the shape of ``unified_rows``, arriving with their file; lines of unlisted files are dropped."""
+    arrivals = broadcast_if_small(files.select("file_id", F.col("received_at").alias("arrived_at")))
+    return partner.join(arrivals, "file_id").select(
+        name_key("country").alias("country"),
+        name_key("city").alias("city"),
+        F.when(F.year("reading_date").between(2010, 2021), F.col("reading_date")).alias("reading_date"),
+        F.col("avg_temperature_f").alias("avg_temperature"),
+        "arrived_at",
+        F.lit("partner").alias("origin"),
+        "file_id",
+        "line_no",
+    )
+
+
 def unified_rows(std: DataFrame, partner: DataFrame, files: DataFrame) -> DataFrame:
     """Standard and partner rows in one shape: keyed city, date, value, arrival, origin, file, line."""
     s = std.select(
@@ -69,18 +84,7 @@ def unified_rows(std: DataFrame, partner: DataFrame, files: DataFrame) -> DataFr
         "file_id",
         "line_no",
     )
-    arrivals = broadcast_if_small(files.select("file_id", F.col("received_at").alias("arrived_at")))
-    p = partner.join(arrivals, "file_id").select(
-        name_key("country").alias("country"),
-        name_key("city").alias("city"),
-        F.when(F.year("reading_date").between(2010, 2021), F.col("reading_date")).alias("reading_date"),
-        F.col("avg_temperature_f").alias("avg_temperature"),
-        "arrived_at",
-        F.lit("partner").alias("origin"),
-        "file_id",
-        "line_no",
-    )
-    return s.unionByName(p).where(F.col("reading_date").isNotNull())
+    return s.unionByName(partner_rows(partner, files)).where(F.col("reading_date").isNotNull())
 
 
 def unify_latest(rows: DataFrame) -> DataFrame:
