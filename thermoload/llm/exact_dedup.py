@@ -89,7 +89,8 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     hashed = saved(rows.join(surviving, "row", "left_semi").select("row", _digest(words), order), "text-digests")
     copies = _copies(hashed)
     gone = hashed.join(copies, "digest", "left_semi").join(copies.select("keep.row"), "row", "left_anti").select("row")
-    return rows.join(gone, "row", "left_anti").select("doc.*")
+    # saved, so that its true size decides whether the texts have to be shuffled
+    return rows.join(saved(gone, "exact-copies"), "row", "left_anti").select("doc.*")
 
 
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

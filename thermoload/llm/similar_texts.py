@@ -248,7 +248,13 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _grouped(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _sets_in(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """Set and elements of the sets that pairs name, once each.  The others are left where they are read, unless very many are named."""
+    named = saved(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "paired-sets")
+    return described.select("set", "elements").join(named, "set", "left_semi").groupBy("set").agg(F.first("elements").alias("elements"))
+
+
+def _grouped(lists: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """(id, label) of all sets that links join to a smaller set."""
     labels, pivots = None, 1
     while True:
@@ -272,7 +278,8 @@ def _grouped(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         flipped = sum(F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("pivot.outline")[i])) for i in range(OUTLINE))
         near = (100 * most >= percent * (both - most)) & ((100 + percent) * (both - flipped) >= 2 * percent * both) & (F.col("group") != F.col("pivot.group"))
         pairs = open_lists.join(chosen, "key").where(near).select(F.least("set", "pivot.set").alias("a"), F.greatest("set", "pivot.set").alias("b")).distinct()
-        found = saved(linked_pairs(pairs, sets, percent), "links")
+        pairs = saved(pairs, "pairs")
+        found = saved(linked_pairs(pairs, _sets_in(pairs, described), percent), "links")
         done = chosen.select("key", F.col("pivot.set").alias("set"))
         lists = saved(open_lists.select("key", "set", "size", "place", "outline").join(done, ["key", "set"], "left_anti"), "lists")
         edges = found.select(F.col("a").alias("src"), F.col("b").alias("dst"))
@@ -297,9 +304,8 @@ def similar_groups(
     lists = _lists(rows, n, percent, common, boundary)
     members = _with_sets(rows, n, lists)
     described = members.where("elements IS NOT NULL")
-    sets = described.groupBy("set").agg(F.first("elements").alias("elements"))
     drawn = described.groupBy("set").agg(F.first("outline").alias("outline"))
-    labels = _grouped(saved(lists.join(drawn, "set"), "outlined"), sets, percent)
+    labels = _grouped(saved(lists.join(drawn, "set"), "outlined"), described, percent)
     named = saved(
         members.select("key", "n_elements", "set").join(labels.withColumnRenamed("id", "set"), "set", "left").select("key", "n_elements", F.coalesce("label", "set").alias("label")),
         "labelled",
@@ -318,7 +324,9 @@ def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
     words = F.col("doc").getField(text)
     order = F.struct(F.col("doc").getField(key).alias("key"), F.xxhash64(words).alias("hash"), "row")
     found = similar_groups(rows.select(order.alias("order"), words.alias("text")), "order", "text", n, percent)
-    return rows.join(found.where(F.col("group.row") != F.col("order.row")).select("order.row"), "row", "left_anti").select("doc.*")
+    # saved, so that its true size decides whether the texts have to be shuffled
+    gone = saved(found.where(F.col("group.row") != F.col("order.row")).select("order.row"), "near-copies")
+    return rows.join(gone, "row", "left_anti").select("doc.*")
 
 
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
