@@ -136,3 +136,13 @@ def test_passages_among_many_variants_and_repeats(spark):
 def test_empty_tables(no_docs):
     for job in (exact_duplicates, drop_exact_duplicates, similar_groups, drop_similar, later_matches, shared_passages):
         assert job(no_docs).count() == 0
+
+
+def test_repeated_rows_of_a_near_copy_leave_one(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, words, "a"), (None, words, "a"), (None, words, "b"), (2, words + " more", "c"), (3, "", "d"), (3, "", "d"), (4, None, "e"), (5, "alone here", "f"), (5, "alone here", "f")]
+    kept = drop_similar(spark.createDataFrame(rows, "doc_id long, text string, order string"))
+    assert kept.columns == ["doc_id", "text", "order"]
+    got = sorted(((r.doc_id, r.order) for r in kept.collect()), key=str)
+    assert [r for r in got if r[0]] == [(3, "d"), (3, "d"), (4, "e"), (5, "f")]
+    assert len(got) == 5 and got[-1][0] is None

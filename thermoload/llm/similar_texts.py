@@ -318,15 +318,19 @@ def similar_groups(
 def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, that of the smallest key; rows without words stay.
 
-    Of rows that share that key, the hash of the text decides.
+    Of rows that share that key, the hash of the text decides, and of rows that agree in both, the hash of all columns.
+    Rows are told apart by these values, so the texts are not copied to number them.
     """
-    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")), "numbered")
-    words = F.col("doc").getField(text)
-    order = F.struct(F.col("doc").getField(key).alias("key"), F.xxhash64(words).alias("hash"), "row")
-    found = similar_groups(rows.select(order.alias("order"), words.alias("text")), "order", "text", n, percent)
+    order = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    found = similar_groups(docs.select(order.alias("order"), F.col(text).alias("text")), "order", "text", n, percent)
+    rows = found.groupBy("order").agg(F.first("group").alias("group"), F.count(F.lit(1)).alias("n"), F.max("n_elements").alias("n_elements"))
+    stays = F.col("group") == F.col("order")
     # saved, so that its true size decides whether the texts have to be shuffled
-    gone = saved(found.where(F.col("group.row") != F.col("order.row")).select("order.row"), "near-copies")
-    return rows.join(gone, "row", "left_anti").select("doc.*")
+    special = saved(rows.where(~stays | ((F.col("n") > 1) & (F.col("n_elements") > 0))).select("order", stays.alias("stays")), "near-copies")
+    whole = docs.select(order.alias("order"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    single = whole.join(special, "order", "left_anti").select("doc.*")
+    repeated = whole.join(special.where("stays"), "order", "left_semi").groupBy("order")
+    return single.unionByName(repeated.agg(F.min_by("doc", F.xxhash64("doc")).alias("doc")).select("doc.*"))
 
 
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
