@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,29 @@ def test_knn_matches_brute_force_on_clustered_points(spark):
     assert_rows_equal(got, expected)
 
 
+def test_knn_compares_few_pairs_among_copies_and_clusters(spark):
+    # Made-up points: 40 clusters of different sizes, and one place with 3,000 copies.
+    rng = random.Random(5)
+    pts = [(i, i % 40 + rng.gauss(0, 1e-3), (i % 40) ** 2 + rng.gauss(0, 1e-3)) for i in range(2000)]
+    pts += [(i, 3.5, 7.5) for i in range(2000, 5000)]
+    df = spark.createDataFrame(pts, "id long, x double, y double")
+    compared = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(distance):
+        compared.add(1)
+        return distance
+
+    got = {}
+    for i, rank, j, d in knn.exact_knn(df, ["id"], ["x", "y"], 3, lambda q, c: counted(knn.euclidean(q, c, ["x", "y"])), lambda d: d).collect():
+        got[i, rank] = j, d
+    assert compared.value < 100 * len(pts)
+    for i, x, y in pts[::97]:
+        nearest = sorted((math.sqrt((x - a) ** 2 + (y - b) ** 2), j) for j, a, b in pts if j != i)[:3]
+        assert [got[i, rank][0] for rank in (1, 2, 3)] == [j for _, j in nearest]
+    assert len(got) == 3 * len(pts)
+
+
 def test_pair_blocks_give_the_same_sums(spark, odd):
     small_blocks = nb.pair_statistics(spark, odd, block=2)
     one_block = nb.pair_statistics(spark, odd, block=10_000)
