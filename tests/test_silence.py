@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from thermoload.session import fresh_dir
+from thermoload.streaming import silence
 from thermoload.streaming.silence import EVENTS, run_silent_city_alarm
 
 SCHEMA = "country string, city string, ingested_at timestamp_ntz"
@@ -28,3 +31,10 @@ def test_alarm_before_the_city_resumes(spark):
     assert land(("Lively", 200)) == [("lively", 90, 135, 200), ("quiet", 0, 45, 90), ("quiet", 90, 135, None)]
     events = spark.read.schema(EVENTS).parquet(f"{base}/target")
     assert events.where("resumed_at IS NULL").count() == 2
+
+
+def test_rows_of_a_day_are_combined_before_they_are_grouped():
+    seen = [day * silence.DAY_MICROS + i for day in (3, 4) for i in range(500)]
+    batch = pa.RecordBatch.from_pydict({"country": ["a"] * 1000, "city": ["b"] * 1000, "seen": seen})
+    rows = [r for out in silence._first_and_last(iter([batch])) for r in out.to_pylist()]
+    assert [(r["first"], r["last"]) for r in rows] == [(seen[0], seen[499]), (seen[500], seen[999])]

@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +46,15 @@ def _plain_time(micros: Column) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
+def _first_and_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each city's first and last row of a day.  Silences last longer than a day, so these are enough."""
+    for batch in batches:
+        day = pc.floor(pc.divide(batch["seen"].cast(pa.float64(), safe=False), float(DAY_MICROS)))
+        rows = pa.Table.from_batches([batch]).append_column("day", day)
+        days = rows.group_by(["country", "city", "day"]).aggregate([("seen", "min"), ("seen", "max")])
+        yield from days.select(["country", "city", "seen_min", "seen_max"]).rename_columns(["country", "city", "first", "last"]).to_batches()
+
+
 def _watch(silence: int):
     def run(city: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last = state.get[0] if state.exists else None
@@ -50,16 +62,15 @@ def _watch(silence: int):
             state.update((last,))  # kept without a timer until the city resumes
             yield pd.DataFrame({"country": [city[0]], "city": [city[1]], "last_seen": [last], "resumed_at": pd.array([None], "Int64")})
             return
-        # silences last longer than a day, so the first and last row of each day are enough
-        days = pd.concat([b["seen"].groupby(b["seen"] // DAY_MICROS).agg(["min", "max"]) for b in batches])
         silences = []
-        for seen in sorted({*days["min"].tolist(), *days["max"].tolist()}):
+        for seen in np.unique(np.concatenate([b[["first", "last"]].to_numpy().ravel() for b in batches])).tolist():
             if last is not None and seen - last > silence:
                 silences.append((*city, last, seen))
             last = seen if last is None else max(last, seen)
         state.update((last,))
         state.setTimeoutTimestamp((last + silence) // 1000 - MARGIN_MS)
-        yield pd.DataFrame(silences, columns=["country", "city", "last_seen", "resumed_at"])
+        if silences:
+            yield pd.DataFrame(silences, columns=["country", "city", "last_seen", "resumed_at"])
 
     return run
 
@@ -73,7 +84,9 @@ def silence_events(stream: DataFrame, days: int = SILENCE_DAYS) -> DataFrame:
     seen = stream.where("ingested_at IS NOT NULL").select(
         name_key("country").alias("country"), name_key("city").alias("city"), _instant("ingested_at").alias("at")
     )
-    timed = seen.withColumn("seen", F.unix_micros("at")).withWatermark("at", f"{MARGIN_MS} milliseconds")
+    seen = seen.select("country", "city", F.unix_micros("at").alias("seen"))
+    days_seen = seen.mapInArrow(_first_and_last, "country string, city string, first long, last long")
+    timed = days_seen.withColumn("at", F.timestamp_micros("last")).withWatermark("at", f"{MARGIN_MS} milliseconds")
     watch = _watch(days * DAY_MICROS)
     return timed.groupBy("country", "city").applyInPandasWithState(watch, EVENTS, "last long", "append", GroupStateTimeout.EventTimeTimeout)
 
