@@ -115,3 +115,9 @@ def test_kmeans_assigns_every_profiled_city(spark, odd):
     k = nb.kmeans_city_climate(spark, odd, k=3)
     assert k.count() == nb.climate_profiles(spark, odd).count()
     assert k.select("cluster").distinct().count() <= 3
+
+
+def test_a_pair_of_cities_is_summed_once(spark, odd):
+    plan = nb.pair_statistics(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan
+    assert "Aggregate" not in plan.split("FlatMapGroupsInPandas")[0]
