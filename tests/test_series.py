@@ -61,3 +61,13 @@ def test_both_planted_level_shifts_are_found_and_noise_has_none():
     assert len(found) == 2 and abs(found[0] - 40) <= 1 and abs(found[1] - 90) <= 1
     assert s.level_shifts(noise, 12, 3.0, 6.0) == []
     assert s.level_shifts(noise[:20], 12, 0.0, 0.0) == []
+
+
+def test_seasonal_trend_is_the_mean_of_the_days_around(spark, odd):
+    found = s.seasonal_decomposition(spark, odd, half_window=3)
+    assert "RangeFrame, -3, 3" not in found._jdf.queryExecution().executedPlan().toString()
+    days = {(row.country, row.city, row.reading_date.toordinal()): row for row in found.collect()}
+    assert days
+    for (country, city, day), row in days.items():
+        near = [days[at].avg_temperature for i in range(-3, 4) if (at := (country, city, day + i)) in days]
+        assert row.trend == pytest.approx(sum(near) / len(near))

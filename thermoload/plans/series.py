@@ -332,8 +332,16 @@ def seasonal_decomposition(spark: SparkSession, folder: str, half_window: int =
     city's twelve monthly effects average zero; residual: what remains.
     """
     v = _valid(spark, folder).withColumn("_day", day_number())
-    w_trend = Window.partitionBy(*CITY_COLS).orderBy("_day").rangeBetween(-half_window, half_window)
-    d = v.withColumn("trend", F.avg("avg_temperature").over(w_trend))
+    # Sums up to both ends of the window, which grow by a day at a time, instead of a new sum over the window for each day.
+    # A value that isn't a number would stay in all later sums, so it is counted apart.
+    upto = Window.partitionBy(*CITY_COLS).orderBy("_day")
+    odd = F.isnan(F.col("avg_temperature") - F.col("avg_temperature"))
+    parts = {"_sum": F.when(odd, 0.0).otherwise(F.col("avg_temperature")), "_odd": odd.cast("int"), "_n": F.lit(1)}
+    inside = {}
+    for name, part in parts.items():
+        end, before = (F.sum(part).over(upto.rangeBetween(Window.unboundedPreceding, days)) for days in (half_window, -half_window - 1))
+        inside[name] = end - F.coalesce(before, F.lit(0))
+    d = v.withColumns(inside).withColumn("trend", F.when(F.col("_odd") > 0, float("nan")).otherwise(F.col("_sum") / F.col("_n")))
     d = d.withColumn("detrended", F.col("avg_temperature") - F.col("trend"))
     wm = Window.partitionBy(*CITY_COLS, "month")
     d = d.withColumn("s_m", F.avg("detrended").over(wm)).withColumn("n_m", F.count(F.lit(1)).over(wm))
