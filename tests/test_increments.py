@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from thermoload.plans import increments as inc
@@ -38,3 +39,14 @@ def test_rerunning_a_finished_load_changes_nothing(spark, small):
     inc.load_files_incrementally(spark, rows, files, work, chunk_size=100)
     assert inc.load_files_incrementally(spark, rows, files, work, chunk_size=100) == 0
     assert_same(inc.loaded_table(spark, work), small, inc.INCREMENTAL_FILE_LOAD_SQL)
+
+
+def test_a_loaded_table_is_read_without_a_shuffle(spark, small):
+    """Lines delivered twice land once, also after a run that broke off before it noted its files."""
+    work = fresh_dir(spark, "landed-once")
+    rows, files = readings(spark, small), feed_files(spark, small)
+    rows.withColumn("chunk", F.lit(0)).write.partitionBy("chunk").parquet(f"{work}/landing/run=rbroken")
+    inc.load_files_incrementally(spark, rows.unionByName(rows), files, work)
+    loaded = inc.loaded_table(spark, work)
+    assert "Exchange" not in loaded._jdf.queryExecution().executedPlan().toString()
+    assert_same(loaded, small, inc.INCREMENTAL_FILE_LOAD_SQL)

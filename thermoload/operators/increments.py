@@ -9,23 +9,22 @@ chunk is one Spark job.  The chunk is the unit of resumption.
 State lives in the work folder, so any run can pick up where another
 stopped:
 
-* ``landing/chunk=N``: the rows of the files assigned to chunk N, written in
-  one pass partitioned by chunk (later runs read one chunk by partition
-  pruning);
-* ``index``: which file belongs to which chunk, written *after* its rows
-  have landed -- a crash in between only lands the same files again under a
-  new chunk;
+* ``landing/run=R/chunk=N``: the rows of the files assigned to chunk N, written in
+  one pass partitioned by chunk;
+* ``index/run=R``: which file belongs to which chunk, written *after* its rows
+  have landed -- after a crash in between, the next run lands the same files again in
+  its own folder, and what no index names is never read;
 * ``out/chunk=N``: the chunk's result, overwritten if the chunk runs again;
 * ``done/chunk=N``: written after the result, marking the chunk as applied.
 
-Rows are identified by (file_id, line_no), so a file that landed twice is
-still stored once when the output is read.
+A file thus belongs to one chunk of one run.  Where columns are named that identify a
+row (``unique``), its copies are dropped as the files land, and the stored rows need no further check.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +69,18 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def land_new_files(
-    spark: SparkSession, rows: DataFrame, files: DataFrame, work: str, chunk_size: int | None, target_chunks: int = 8
+    spark: SparkSession,
+    rows: DataFrame,
+    files: DataFrame,
+    work: str,
+    chunk_size: int | None,
+    target_chunks: int = 8,
+    unique: Sequence[str] = (),
 ) -> None:
-    """Assign files not yet indexed to new chunks after the existing ones and land their rows."""
+    """Assign files not yet indexed to new chunks after the existing ones and land their rows.
+
+    Of rows of a file that agree in the ``unique`` columns, one is landed.
+    """
     shared_root(spark)
     index = _read_or_none(spark, f"{work}/index")
     pending = rows
@@ -91,20 +99,23 @@ def land_new_files(
     chunks = chunks.checkpoint()
     if chunks.limit(1).count() == 0:
         return
-    landed = pending.join(chunks, "file_id")
-    landed.write.mode("append").partitionBy("chunk").parquet(f"{work}/landing")
-    chunks.write.mode("append").parquet(f"{work}/index/run={uuid.uuid4().hex}")
+    if unique:
+        # a file's rows meet in one task, which serves the join as well
+        pending = pending.repartition("file_id").dropDuplicates(["file_id", *unique])
+    run = f"run=r{uuid.uuid4().hex}"
+    pending.join(chunks, "file_id").write.partitionBy("chunk").parquet(f"{work}/landing/{run}")
+    chunks.write.parquet(f"{work}/index/{run}")
 
 
-def pending_chunks(spark: SparkSession, work: str) -> list[int]:
-    """Chunk numbers that are indexed but not yet marked done, in order (one small aggregate)."""
+def pending_chunks(spark: SparkSession, work: str) -> list[tuple[int, str]]:
+    """Chunks that are indexed but not yet marked done, in order, with their runs (one small aggregate)."""
     index = _read_or_none(spark, f"{work}/index")
     if index is None:
         return []
-    all_chunks = {r[0] for r in index.select("chunk").distinct().collect()}
+    all_chunks = dict(index.select("chunk", "run").distinct().collect())
     done_df = _read_or_none(spark, f"{work}/done")
     done = set() if done_df is None else {r[0] for r in done_df.select("chunk").distinct().collect()}
-    return sorted(all_chunks - done)
+    return sorted((chunk, run) for chunk, run in all_chunks.items() if chunk not in done)
 
 
 def run_in_file_order(
@@ -116,6 +127,7 @@ def run_in_file_order(
     chunk_size: int | None = None,
     stop_after: int | None = None,
     target_chunks: int = 8,
+    unique: Sequence[str] = (),
 ) -> int:
     """Land new files, then apply ``apply_chunk`` to each pending chunk in order.
 
@@ -123,12 +135,12 @@ def run_in_file_order(
     number of chunks applied in this run; ``stop_after`` stops early, as an
     interrupted run would.
     """
-    land_new_files(spark, rows, files, work, chunk_size, target_chunks)
+    land_new_files(spark, rows, files, work, chunk_size, target_chunks, unique)
     applied = 0
-    for chunk in pending_chunks(spark, work):
+    for chunk, run in pending_chunks(spark, work):
         if stop_after is not None and applied >= stop_after:
             break
-        part = spark.read.parquet(f"{work}/landing").where(F.col("chunk") == chunk).drop("chunk")
+        part = spark.read.parquet(f"{work}/landing/run={run}/chunk={chunk}")
         apply_chunk(part).write.mode("overwrite").parquet(f"{work}/out/chunk={chunk}")
         spark.createDataFrame([(True,)], "applied boolean").write.mode("overwrite").parquet(f"{work}/done/chunk={chunk}")
         applied += 1

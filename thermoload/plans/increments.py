@@ -19,20 +19,20 @@ from thermoload.sources.feeds import feed_files, readings
 from thermoload.streaming.daily import resolve_latest
 
 
-def append_once(rows: DataFrame) -> DataFrame:
-    """A chunk's rows with lines landed twice stored once."""
-    return rows.dropDuplicates(["file_id", "line_no"])
+def append_rows(rows: DataFrame) -> DataFrame:
+    """A chunk's rows as they are appended; lines delivered twice have landed once."""
+    return rows.select(*READING_COLUMNS)
 
 
 def load_files_incrementally(
     spark: SparkSession, rows: DataFrame, files: DataFrame, work: str, chunk_size: int | None = None, stop_after=None
 ) -> int:
-    return increments.run_in_file_order(spark, rows, files, work, append_once, chunk_size, stop_after)
+    return increments.run_in_file_order(spark, rows, files, work, append_rows, chunk_size, stop_after, unique=["line_no"])
 
 
 def loaded_table(spark: SparkSession, work: str) -> DataFrame:
     """The appended target: one row per distinct (file_id, line_no), readings' columns."""
-    return increments.stored(spark, work).dropDuplicates(["file_id", "line_no"]).select(*READING_COLUMNS)
+    return increments.stored(spark, work).select(*READING_COLUMNS)
 
 
 def incremental_file_load(spark: SparkSession, folder: str, chunk_size: int | None = None) -> DataFrame:
