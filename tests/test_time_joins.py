@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from thermoload.operators import asof
 from thermoload.operators.asof import asof_join
 from thermoload.operators.intervals import join_overlapping
 from thermoload.operators.nearby import pairs_within
@@ -78,3 +79,18 @@ def test_places_within_a_distance(spark, km):
     table = spark.createDataFrame([*places, (999, None, 1.0)], "id int, latitude double, longitude double")
     expected = [(a[0], b[0]) for a in places for b in places if a[0] < b[0] and distance(a, b) <= km]
     assert sorted((r.a, r.b) for r in pairs_within(table, "id", km).collect()) == sorted(expected)
+
+
+def test_only_the_history_asked_for_is_ordered(spark, monkeypatch):
+    sizes = {}
+
+    def counted(df, name):
+        sizes[name] = df.count()
+        return df
+
+    monkeypatch.setattr(asof, "saved", counted)
+    at = dt.datetime(2020, 1, 1)
+    left = spark.createDataFrame([("a", at)], "k string, t timestamp_ntz")
+    right = spark.createDataFrame([(k, at, 1) for k in "abcdefgh"], "k string, at timestamp_ntz, v int")
+    assert [tuple(r) for r in asof.asof_join(left, right, ["k"], "t", "at", take=["v"]).collect()] == [("a", at, 1)]
+    assert sizes["asof-rows"] == 2

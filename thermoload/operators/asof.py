@@ -40,9 +40,12 @@ def asof_join(
     largest taken values.  A taken null is a value like any other: no earlier row takes its place.  Rows of ``left`` without an
     earlier right row, without a time or with a null in their key get nulls.  ``take`` must not name columns of ``left``.
     """
+    left = saved(left, "asof-left")
     row = F.struct(*order, *take)
     # copies of a right row are combined where they are read
     moments = right.where(_all_known([*on, right_time])).groupBy(*on, F.col(right_time).alias("_at")).agg(F.max(row).alias("_row"))
+    # only the keys of left rows; an inner join, since Spark would put a semi join before the combining of copies
+    moments = moments.join(left.select(*on).distinct(), list(on))
     asking = left.select(*on, F.col(left_time).alias("_at"), F.struct(*left.columns).alias("_left"))
     events = moments.unionByName(asking, allowMissingColumns=True)
     period = F.floor(F.datediff("_at", F.lit("1970-01-01").cast("date")) / period_days)
