@@ -97,6 +97,13 @@ def test_closed_late_and_open_readings_are_all_valid_ones(spark):
     assert [(r.file_id, r.line_no) for r in late.collect()] == [(3, 2)]
 
 
+def test_monthly_sums_work_out_names_and_dates_after_adding_up(spark):
+    rows = spark.createDataFrame([], SCHEMA)
+    plan = monitor.monthly_country_means(rows)._jdf.queryExecution().analyzed().toString()
+    per_reading = plan[plan.rindex("Aggregate") :]
+    assert "lower(" in plan and "lower(" not in per_reading and "make_timestamp" not in per_reading
+
+
 def test_arrival_counts_per_hour(spark):
     src, out, ck = _dirs(spark)
     schema = "file_id bigint, uri string, source string, received_at timestamp_ntz, declared_rows bigint, delimiter string, replaces_file_id bigint"

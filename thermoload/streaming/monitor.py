@@ -75,16 +75,21 @@ FROM feed_files GROUP BY 1, 2
 ALLOWED_DELAY = "760 days"
 
 
-def _valid_by_month(readings_df: DataFrame) -> DataFrame:
-    """The readings with a value and a real date, with their month's first day as ``month_start``."""
-    d = reading_date("year", "month", "day")
-    rows = readings_df.withColumn("month_start", F.date_trunc("month", d.cast("timestamp")))
-    return rows.where(F.col("month_start").isNotNull() & ~is_missing("avg_temperature"))
+def _by_month(rows: DataFrame) -> DataFrame:
+    """The rows with a real date, with their month's first day as ``month_start``."""
+    month_start = F.trunc(reading_date("year", "month", "day"), "month")
+    return rows.withColumn("month_start", month_start).where("month_start IS NOT NULL")
 
 
-def _monthly_sums(valid: DataFrame) -> DataFrame:
-    return valid.groupBy(name_key("country").alias("country"), "month_start").agg(
-        F.count(F.lit(1)).alias("n_values"), F.sum("avg_temperature").alias("total")
+def _monthly_sums(readings_df: DataFrame) -> DataFrame:
+    """Count and sum of the readings with a value per country and month.
+
+    They are added up by the fields as delivered first, so names and dates are worked out per group and not per reading.
+    """
+    as_sent = readings_df.where(~is_missing("avg_temperature")).groupBy("country", "year", "month", "day")
+    days = _by_month(as_sent.agg(F.count(F.lit(1)).alias("n_values"), F.sum("avg_temperature").alias("total")))
+    return days.groupBy(name_key("country").alias("country"), "month_start").agg(
+        F.sum("n_values").alias("n_values"), F.sum("total").alias("total")
     )
 
 
@@ -95,7 +100,7 @@ def _means(sums: DataFrame) -> DataFrame:
 
 def monthly_country_means(readings_df: DataFrame) -> DataFrame:
     """Monthly mean of valid readings per country, keyed by the month's first day."""
-    return _means(_monthly_sums(_valid_by_month(readings_df)))
+    return _means(_monthly_sums(readings_df))
 
 
 def _is_closed(sums: DataFrame, delay: str) -> F.Column:
@@ -108,12 +113,12 @@ def month_batch(target: str, delay: str = ALLOWED_DELAY):
     """Readings of months that earlier batches closed go to the side table, the others into the sums."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        valid = _valid_by_month(batch)
         late = F.lit(False)
         if batch_id:
             late = _is_closed(batch.sparkSession.read.parquet(f"{target}/sums").where(F.col("batch_id") < batch_id), delay)
-        valid.where(late).drop("month_start").write.mode("overwrite").parquet(f"{target}/late/batch_id={batch_id}")
-        _monthly_sums(valid.where(~late)).write.mode("overwrite").parquet(f"{target}/sums/batch_id={batch_id}")
+        delayed = _by_month(batch.where(~is_missing("avg_temperature"))).where(late).drop("month_start")
+        delayed.write.mode("overwrite").parquet(f"{target}/late/batch_id={batch_id}")
+        _monthly_sums(batch).where(~late).write.mode("overwrite").parquet(f"{target}/sums/batch_id={batch_id}")
 
     return run
 
