@@ -27,6 +27,15 @@ def test_matches_sql(spark, request, tables, job, sql):
     assert_same(job(spark, folder), folder, sql)
 
 
+def test_good_rows_are_stored_without_sorting_them_into_folders(spark, odd):
+    rows = q.classify_readings(spark.read.parquet(f"{odd}/readings.parquet"))
+    stored = q.write_by_reason(rows)
+    assert sorted(stored.columns) == sorted(rows.columns)
+    assert stored.exceptAll(rows.select(stored.columns)).isEmpty() and stored.count() == rows.count()
+    # a folder that rows are sorted into exists only if there are some
+    assert q.count_reasons(q.write_by_reason(rows.where("reason IS NULL"))).collect() == []
+
+
 def test_sort_readings_is_in_order(spark, odd):
     got = [(r["avg_temperature"], r["file_id"], r["line_no"], r["position"]) for r in q.sort_readings(spark, odd).collect()]
     assert [g[3] for g in got] == list(range(1, len(got) + 1))

@@ -33,13 +33,26 @@ def classify_readings(r: DataFrame) -> DataFrame:
 def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every readings row and count rows and files per reason.
 
-    One pass writes all rows partitioned by reason: the ``reason=ok`` folder
-    is the clean table, the other folders are the quarantine, each row with
-    its reason.  The counts are taken from what was written.
+    The ``reason=ok`` folder is the clean table, the other folders are the
+    quarantine, each row with its reason.  Good rows are written as they are
+    read; only the quarantined ones are sorted into folders, which would
+    otherwise hold all rows of a task in memory.  The counts are taken from
+    what was written.
     """
+    return count_reasons(write_by_reason(classify_readings(readings(spark, folder))))
+
+
+def write_by_reason(classified: DataFrame) -> DataFrame:
+    """Store the rows in a new folder, one subfolder for each reason, and read them back."""
+    spark = classified.sparkSession
     out = fresh_dir(spark, "validated")
-    classify_readings(readings(spark, folder)).write.partitionBy("reason").parquet(out)
-    stored = spark.read.parquet(out)
+    classified.where("reason <> 'ok'").write.partitionBy("reason").parquet(out)
+    classified.where("reason = 'ok'").drop("reason").write.parquet(f"{out}/reason=ok")
+    return spark.read.parquet(out)
+
+
+def count_reasons(stored: DataFrame) -> DataFrame:
+    """Rows and distinct files of each reason."""
     return stored.groupBy("reason").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("file_id").alias("n_files")
     )
