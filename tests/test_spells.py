@@ -54,6 +54,13 @@ def test_regional_heat_waves(spark, request, tables, km):
     assert_rows_equal([tuple(r) for r in got.collect()], expected)
 
 
+def test_waves_are_joined_through_numbers(spark, small, monkeypatch):
+    seen, labels = [], spells.component_labels
+    monkeypatch.setattr(spells, "component_labels", lambda links: seen.append(links.dtypes) or labels(links))
+    spells.regional_heat_waves(spark, small)
+    assert seen == [[("src", "bigint"), ("dst", "bigint")]]
+
+
 def test_hot_spells_are_unbroken(spark, small):
     row = spells.hot_spells(spark, small).agg(F.min("n_days"), F.max(F.datediff("end_date", "start_date") + 1 - F.col("n_days"))).first()
     assert row[0] >= 3 and row[1] == 0

@@ -85,9 +85,9 @@ def regional_heat_waves(spark: SparkSession, folder: str, km: float = 200.0) ->
 
     Spells join directly or through others.  A wave is named by its first spell (then the smallest country
     and city), and a spell without a partner is a wave of its own, as are those of cities without coordinates.
+    Spells are numbered, so links and groups are made of numbers and stay small.
     """
-    spell = F.struct("start_date", *CITY)
-    spells = saved(hot_spells(spark, folder).withColumn("spell", spell), "hot-spells")
+    spells = saved(hot_spells(spark, folder).withColumn("spell", F.monotonically_increasing_id()), "hot-spells")
     registered = cities(spark, folder).groupBy(name_key("country").alias("country"), name_key("city").alias("city"))
     places = registered.agg(F.min(F.struct("city_id", "latitude", "longitude")).alias("at")).join(spells.select(*CITY).distinct(), list(CITY), "left_semi")
     near = pairs_within(places.select(F.struct(*CITY).alias("place"), "at.latitude", "at.longitude"), "place", km)
@@ -101,9 +101,10 @@ def regional_heat_waves(spark: SparkSession, folder: str, km: float = 200.0) ->
 
     labelled = spells.join(component_labels(links).withColumnRenamed("id", "spell"), "spell", "left")
     waves = labelled.groupBy(F.coalesce("label", "spell").alias("wave")).agg(
+        F.min(F.struct("start_date", *CITY)).alias("first"),
         F.max("end_date").alias("end_date"),
         F.count_distinct(F.struct(*CITY)).alias("n_cities"),
         F.sum("n_days").alias("city_days"),
         F.max("peak").alias("peak"),
     )
-    return waves.select("wave.*", "end_date", "n_cities", "city_days", "peak")
+    return waves.select("first.*", "end_date", "n_cities", "city_days", "peak")
