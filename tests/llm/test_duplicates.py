@@ -7,7 +7,7 @@ import re
 
 from thermoload.llm import line_dedup
 from thermoload.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from thermoload.llm.line_dedup import drop_later_matches, later_matches
+from thermoload.llm.line_dedup import drop_later_matches, later_matches, line_groups
 from thermoload.llm.passages import MIN_WORDS, shared_passages
 from thermoload.llm.similar_texts import drop_similar, similar_groups
 
@@ -100,6 +100,21 @@ def test_borderline_lines_in_parts_of_lists(spark, monkeypatch):
     assert {(r.doc_id, r.line) for r in later_matches(docs).collect()} == repeated_lines(texts).keys()
 
 
+def test_line_groups_follow_all_links(spark, texts, monkeypatch):
+    """A line that links two earlier ones joins their groups, also in lists longer than one part."""
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(20)]
+    chained = ["\n".join(" ".join(draw.sample(base, draw.randint(3, 18))) for _ in range(4)) for _ in range(60)]
+    chained += ["a b c d e f g h i j", "c d e f g h i j k l", "b c d e f g h i j k"]
+    for run, some in ((line_dedup.RUN, texts), (8, chained)):
+        monkeypatch.setattr(line_dedup, "RUN", run)
+        table = spark.createDataFrame([(i * 3, t) for i, t in enumerate(some)], "doc_id long, text string")
+        lines = {(i * 3, j): shingles(line, 1) for i, t in enumerate(some) if t is not None for j, line in enumerate(t.split("\n"))}
+        found = {(r.doc_id, r.line): (r.group_key, r.group_line) for r in line_groups(table).collect()}
+        assert found == grouped({k: s for k, s in lines.items() if s}, 80)
+    assert found[62 * 3, 0] == found[61 * 3, 0] == (60 * 3, 0)
+
+
 def passage_words(texts: dict) -> set:
     """(key, word number) of all words in runs of MIN_WORDS words that several texts have, by comparing all runs."""
     words = {k: WORD.findall(t or "") for k, t in texts.items()}
@@ -134,7 +149,7 @@ def test_passages_among_many_variants_and_repeats(spark):
 
 
 def test_empty_tables(no_docs):
-    for job in (exact_duplicates, drop_exact_duplicates, similar_groups, drop_similar, later_matches, shared_passages):
+    for job in (exact_duplicates, drop_exact_duplicates, similar_groups, drop_similar, later_matches, line_groups, shared_passages):
         assert job(no_docs).count() == 0
 
 
